@@ -8,6 +8,7 @@ models and stream checkpoints live under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,9 +35,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a shared folder before running fraudscope jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder before running fraudscope jobs"
+            )
+        # A single-machine session has no shared storage: use a fresh folder of its own.
+        value = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="fraudscope-local-"))
     return value.rstrip("/")
 
 

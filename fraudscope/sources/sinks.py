@@ -39,6 +39,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
