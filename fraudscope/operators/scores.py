@@ -42,39 +42,45 @@ def labelled_scores(score_log: DataFrame, fraud_reports: DataFrame) -> DataFrame
     )
 
 
-def collapsed_by_score(labelled: DataFrame, per_version: bool = True) -> DataFrame:
-    """Positive and negative counts per (model_version, score) over labelled rows.
-
-    With ``per_version`` the versions are kept and an extra 'all' version sums them.
+def collapsed_by_score(
+    labelled: DataFrame, per_version: bool = True, group: str = "model_version", with_overall: bool = True
+) -> DataFrame:
+    """Positive and negative counts per (group, score) over labelled rows.
+
+    With ``per_version`` the groups are kept, plus an extra group 'all'
+    summing them when ``with_overall``; without it only the 'all' rows are
+    returned.
     """
     rows = labelled.where(F.col("label").isNotNull())
     counts = [
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") == 0).alias("neg"),
     ]
-    by_version = rows.groupBy("model_version", "risk_score").agg(*counts)
-    overall = by_version.groupBy("risk_score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    overall = overall.select(F.lit(ALL_VERSIONS).alias("model_version"), "risk_score", "pos", "neg")
-    return by_version.unionByName(overall) if per_version else overall
+    by_group = rows.groupBy(group, "risk_score").agg(*counts)
+    if per_version and not with_overall:
+        return by_group
+    overall = by_group.groupBy("risk_score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    overall = overall.select(F.lit(ALL_VERSIONS).alias(group), "risk_score", "pos", "neg")
+    return by_group.unionByName(overall) if per_version else overall
 
 
-def cumulative_counts(collapsed: DataFrame) -> DataFrame:
-    """Adds cum_pos and cum_neg: rows of the version with a score at or above this one."""
-    return prefix_sums(collapsed, ["model_version"], "risk_score", ["pos", "neg"], descending=True)
+def cumulative_counts(collapsed: DataFrame, group: str = "model_version") -> DataFrame:
+    """Adds cum_pos and cum_neg: rows of the group with a score at or above this one."""
+    return prefix_sums(collapsed, [group], "risk_score", ["pos", "neg"], descending=True)
 
 
-def ranking_metrics(labelled: DataFrame, per_version: bool = True) -> DataFrame:
-    """ROC-AUC and average precision per model_version (and 'all').
+def ranking_metrics_of(collapsed: DataFrame, group: str = "model_version") -> DataFrame:
+    """ROC-AUC and average precision per group from (group, score, pos, neg) rows.
 
     AUC = sum over distinct scores s of pos(s) * (negatives below s + neg(s)/2) / (P * N);
     AP  = sum over distinct scores s of pos(s)/P * precision at threshold s.
     """
-    cum = cumulative_counts(collapsed_by_score(labelled, per_version))
-    totals = cum.groupBy("model_version").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    cum = cum.join(totals, on="model_version")
+    cum = cumulative_counts(collapsed, group)
+    totals = cum.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    cum = cum.join(totals, on=group)
     auc_term = F.col("pos") * (F.col("N") - F.col("cum_neg") + F.col("neg") * 0.5)
     ap_term = F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    agg = cum.groupBy("model_version").agg(
+    agg = cum.groupBy(group).agg(
         F.first("P").alias("positives"),
         F.first("N").alias("negatives"),
         F.sum(auc_term).alias("_auc"),
@@ -82,7 +88,7 @@ def ranking_metrics(labelled: DataFrame, per_version: bool = True) -> DataFrame:
     )
     both = (F.col("positives") > 0) & (F.col("negatives") > 0)
     return agg.select(
-        "model_version",
+        group,
         (F.col("positives") + F.col("negatives")).alias("rows"),
         "positives",
         "negatives",
@@ -91,6 +97,11 @@ def ranking_metrics(labelled: DataFrame, per_version: bool = True) -> DataFrame:
     )
 
 
+def ranking_metrics(labelled: DataFrame, per_version: bool = True) -> DataFrame:
+    """ROC-AUC and average precision per model_version and over all versions ('all')."""
+    return ranking_metrics_of(collapsed_by_score(labelled, per_version))
+
+
 def roc_auc(labelled: DataFrame) -> DataFrame:
     return ranking_metrics(labelled).select("model_version", "rows", "positives", "negatives", "roc_auc")
 
