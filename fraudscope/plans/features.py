@@ -6,6 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.config import run_dir
 from fraudscope.operators.features import account_behaviour, account_features, fraud_rate_summary
+from fraudscope.operators.sampling import (
+    class_weight,
+    inject_fraud_patterns,
+    label_exact_sample,
+    stratified_split,
+)
 from fraudscope.sources.sinks import replace_parquet
 from fraudscope.sources.tables import read_table
 
@@ -31,3 +37,33 @@ def fraud_rate_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, positives and fraud rate of the feed and of the feature table."""
     txns = read_table(spark, data_dir, "txns")
     return fraud_rate_summary(txns, build_account_features(spark, data_dir))
+
+
+def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with their train / validation / test assignment."""
+    return stratified_split(build_account_features(spark, data_dir))
+
+
+def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, validation and test assignment of every feature row, exact sizes per class."""
+    return split_rows(spark, data_dir).select("account_id", "label", "split")
+
+
+def class_weight_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of positive rows in training: negatives over positives outside the test set."""
+    return class_weight(split_rows(spark, data_dir))
+
+
+def label_exact_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card feed relabelled so that exactly 2.5% of its rows are fraud."""
+    relabelled, _ = label_exact_sample(read_table(spark, data_dir, "txns"))
+    return relabelled.select("transaction_id", "received_at", "is_fraud")
+
+
+def inject_fraud_patterns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relabelled feed with the three fraud patterns and international use planted."""
+    relabelled, chosen = label_exact_sample(read_table(spark, data_dir, "txns"))
+    planted = inject_fraud_patterns(relabelled, chosen)
+    return planted.select(
+        "transaction_id", "received_at", "is_fraud", "amount", "mcc_code", "hour_of_day", "is_international"
+    )
