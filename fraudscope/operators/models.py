@@ -101,8 +101,6 @@ def boosted_classifier(
     params = dict(
         featuresCol=FEATURES_VECTOR,
         labelCol="label",
-        probabilityCol=PROBABILITY,
-        rawPredictionCol="_raw",
         predictionCol="_prediction",
         maxIter=max_rounds,
         maxDepth=max_depth,
@@ -116,7 +114,7 @@ def boosted_classifier(
     )
     if weight_col:
         params["weightCol"] = weight_col
-    return GBTClassifier(**params)
+    return GBTClassifier(**params).setProbabilityCol(PROBABILITY).setRawPredictionCol("_raw")
 
 
 def train_boosted(
