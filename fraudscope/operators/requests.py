@@ -78,13 +78,6 @@ def request_validation(requests: DataFrame) -> DataFrame:
     return checked.select("request_id", "received_at", "account_id", "valid", "reason")
 
 
-def request_validation_job(spark, data_dir: str) -> DataFrame:
-    """Validity and rejection reason of every scoring request in a data folder."""
-    from fraudscope.sources.tables import read_table
-
-    return request_validation(read_table(spark, data_dir, "score_requests"))
-
-
 def _request_validation_sql(features=MODEL_FEATURES) -> str:
     def bad(name: str) -> str:
         t = f"json_type(payload, '$.{name}')"
