@@ -6,9 +6,10 @@ each range is totalled, the small table of range totals is prefix-summed, and
 the window then runs inside each range with the range's offset added.  Work
 per task is bounded by the range size, not by the table or group size.
 
-Range boundaries come from approximate quantiles of the sort key, so ranges
-hold similar numbers of rows whatever the key's distribution; equal keys
-always share a range.
+For running sums, range boundaries come from approximate quantiles of the
+sort key, so ranges hold similar numbers of rows whatever the key's
+distribution, and equal keys always share a range.  For ranks over a seeded
+hash, the hash's top bits are the range, at constant cost per row.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 256
+DEFAULT_RANGES = 64
 
 
 def _range_index(df: DataFrame, groups: list[str], key: str, ranges: int) -> DataFrame:
@@ -31,9 +32,17 @@ def _range_index(df: DataFrame, groups: list[str], key: str, ranges: int) -> Dat
         # One group: its ranges-1 cut points are a bounded literal, no join needed.
         cuts = df.agg(sketch).first()["_cuts"] or []
         joined = df.withColumn("_cuts", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
-    k = F.col(key)
-    position = F.aggregate("_cuts", F.lit(0), lambda acc, c: acc + F.when(c < k, 1).otherwise(0))
-    return joined.withColumn("_range", position).drop("_cuts")
+    return joined.withColumn("_range", _count_below(F.col(key), F.col("_cuts"), 0, ranges - 1)).drop("_cuts")
+
+
+def _count_below(k: Column, cuts: Column, lo: int, hi: int) -> Column:
+    """Number of the sorted cut points cuts[lo:hi] below ``k``, as a binary search of CASE nodes."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(cuts.getItem(mid) < k, _count_below(k, cuts, mid + 1, hi)).otherwise(
+        _count_below(k, cuts, lo, mid)
+    )
 
 
 def prefix_sums(
@@ -73,16 +82,19 @@ def exact_row_rank(
     df: DataFrame,
     groups: list[str],
     order: list[str | Column],
-    key: str,
-    ranges: int = DEFAULT_RANGES,
+    hash_col: str,
+    range_bits: int = 10,
 ) -> DataFrame:
     """Adds ``_rank``: the 0-based position of each row within its group.
 
-    Rows are ordered by ``order``, whose first column must be ``key`` (a
-    numeric column used to form ranges); rows equal in all of ``order`` are
-    placed in an arbitrary but stable order only if they are otherwise equal.
+    Rows are ordered by ``order``, whose first column must be ``hash_col``, a
+    uniformly distributed 64-bit hash.  Its top ``range_bits`` bits cut the
+    group into 2^range_bits ranges of nearly equal size at O(1) cost per row;
+    ranges are counted, the small table of counts is prefix-summed, and row
+    numbers are taken inside each range.
     """
-    ranged = _range_index(df, groups, key, ranges)
+    shift = 64 - range_bits
+    ranged = df.withColumn("_range", F.shiftright(F.col(hash_col), shift).cast("int"))
     counts = ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
