@@ -1,0 +1,101 @@
+"""Synthetic account and transaction tables of any size, built as Spark jobs.
+
+Every value is a seeded draw from a hash of (seed, column name, row id), so a
+table does not depend on how ``spark.range`` is partitioned and a retried
+task writes the same rows.  Labels and planted fraud patterns are added
+afterwards with ``sampling.label_exact_sample`` and
+``sampling.inject_fraud_patterns``.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudscope.functions.draws import uniform01, uniform_int
+from fraudscope.schemas import DEFAULT_SEED
+
+# Account attributes and their weights.
+CREDIT_LIMITS = ((1000.0, 0.15), (2500.0, 0.25), (5000.0, 0.30), (10000.0, 0.20), (25000.0, 0.08), (50000.0, 0.02))
+ACCOUNT_TYPES = (("checking", 0.45), ("savings", 0.35), ("credit", 0.20))
+CUSTOMER_SEGMENTS = (("retail", 0.65), ("premium", 0.25), ("business", 0.10))
+KYC_VERIFIED_SHARE = 0.92
+
+# Transaction attributes and their weights.
+MCC_CODES = (
+    (5411, 0.25), (5812, 0.20), (5912, 0.10), (7995, 0.05), (5999, 0.10),
+    (4829, 0.05), (6051, 0.03), (5691, 0.10), (5734, 0.07), (4111, 0.05),
+)
+TRANSACTION_TYPES = (("purchase", 0.60), ("withdrawal", 0.15), ("transfer", 0.15), ("payment", 0.10))
+CHANNELS = (("online", 0.35), ("pos", 0.40), ("atm", 0.10), ("mobile", 0.15))
+# Weight of each hour of day 0..23; they sum to 1.02 and are normalised when drawn.
+HOUR_WEIGHTS = (
+    0.01, 0.01, 0.01, 0.01, 0.01, 0.02, 0.03, 0.05, 0.06, 0.07, 0.07, 0.07,
+    0.07, 0.07, 0.07, 0.07, 0.06, 0.06, 0.05, 0.05, 0.04, 0.03, 0.02, 0.01,
+)
+INTERNATIONAL_SHARE = 0.08
+AMOUNT_LOG_MEAN, AMOUNT_LOG_SD = 4.5, 1.2
+START_DATE, DAYS = "2024-01-01", 365
+ACCOUNT_AGE_DAYS = (30, 3649)
+
+
+def weighted_choice(u: Column, choices) -> Column:
+    """The value whose cumulative-weight interval holds the uniform draw ``u`` (weights normalised)."""
+    total = sum(w for _, w in choices)
+    expr = None
+    acc = 0.0
+    for value, weight in choices[:-1]:
+        acc += weight / total
+        expr = (F.when(u < F.lit(acc), F.lit(value))) if expr is None else expr.when(u < F.lit(acc), F.lit(value))
+    last = F.lit(choices[-1][0])
+    return last if expr is None else expr.otherwise(last)
+
+
+def account_id(index: Column, width: int = 6) -> Column:
+    """``ACC`` followed by the zero-padded index (never truncated)."""
+    return F.format_string(f"ACC%0{width}d", index)
+
+
+def synth_accounts(spark: SparkSession, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` accounts with sequential ids, uniform age and weighted attributes."""
+    rows = spark.range(n)
+    i = F.col("id")
+    return rows.select(
+        account_id(i).alias("account_id"),
+        uniform_int(seed, "account_age_days", ACCOUNT_AGE_DAYS[0], ACCOUNT_AGE_DAYS[1], i).alias("account_age_days"),
+        weighted_choice(uniform01(seed, "credit_limit", i), CREDIT_LIMITS).cast("double").alias("credit_limit"),
+        weighted_choice(uniform01(seed, "account_type", i), ACCOUNT_TYPES).alias("account_type"),
+        weighted_choice(uniform01(seed, "customer_segment", i), CUSTOMER_SEGMENTS).alias("customer_segment"),
+        (uniform01(seed, "kyc_verified", i) < KYC_VERIFIED_SHARE).alias("kyc_verified"),
+    )
+
+
+def lognormal_amount(seed: int, i: Column) -> Column:
+    """exp(mean + sd * z) rounded to cents, z standard normal by the Box-Muller transform."""
+    u1 = F.greatest(uniform01(seed, "amount_u1", i), F.lit(1e-300))
+    u2 = uniform01(seed, "amount_u2", i)
+    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+    return F.bround(F.exp(F.lit(AMOUNT_LOG_MEAN) + F.lit(AMOUNT_LOG_SD) * z), 2)
+
+
+def synth_transactions(spark: SparkSession, n: int, n_accounts: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` transactions on uniformly drawn accounts of ``synth_accounts(n_accounts)``, unlabelled (is_fraud 0)."""
+    i = F.col("id")
+    hour = weighted_choice(uniform01(seed, "hour_of_day", i), list(enumerate(HOUR_WEIGHTS))).cast("int")
+    day = uniform_int(seed, "day", 0, DAYS - 1, i)
+    ts = F.to_timestamp(F.lit(START_DATE)) + F.make_dt_interval(day, hour)
+    return spark.range(n).select(
+        F.format_string("TXN%08d", i).alias("transaction_id"),
+        account_id(uniform_int(seed, "account", 0, n_accounts - 1, i)).alias("account_id"),
+        lognormal_amount(seed, i).alias("amount"),
+        weighted_choice(uniform01(seed, "mcc_code", i), MCC_CODES).cast("int").alias("mcc_code"),
+        weighted_choice(uniform01(seed, "transaction_type", i), TRANSACTION_TYPES).alias("transaction_type"),
+        weighted_choice(uniform01(seed, "channel", i), CHANNELS).alias("channel"),
+        hour.alias("hour_of_day"),
+        uniform_int(seed, "day_of_week", 0, 6, i).alias("day_of_week"),
+        (uniform01(seed, "is_international", i) < INTERNATIONAL_SHARE).alias("is_international"),
+        ts.alias("timestamp"),
+        F.lit(0).alias("is_fraud"),
+    )

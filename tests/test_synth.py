@@ -1,0 +1,34 @@
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from fraudscope.operators.sampling import inject_fraud_patterns, label_exact_sample
+from fraudscope.operators.synth import CHANNELS, synth_accounts, synth_transactions
+
+
+def test_accounts_exact_and_partition_independent(spark):
+    a = synth_accounts(spark, 500)
+    rows = a.collect()
+    assert len(rows) == 500 and len({r["account_id"] for r in rows}) == 500
+    assert rows[0]["account_id"].startswith("ACC") and len(rows[0]["account_id"]) == 9
+    assert all(30 <= r["account_age_days"] <= 3649 for r in rows)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "7")
+    try:
+        again = synth_accounts(spark, 500).collect()
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_transactions_weights_and_labels(spark):
+    tx = synth_transactions(spark, 20_000, 200).cache()
+    assert tx.count() == 20_000
+    channels = Counter(r["channel"] for r in tx.select("channel").collect())
+    for name, weight in CHANNELS:
+        assert abs(channels[name] / 20_000 - weight) < 0.02
+    assert tx.where("hour_of_day < 0 OR hour_of_day > 23").count() == 0
+    assert tx.select(F.year("timestamp")).distinct().collect()[0][0] == 2024
+    labelled, m = label_exact_sample(tx)
+    assert m == 500 and labelled.where("is_fraud = 1").count() == 500
+    planted = inject_fraud_patterns(labelled, m)
+    assert planted.where("is_fraud = 1 AND is_international").count() >= 250
