@@ -178,7 +178,8 @@ SILVER_TRANSACTIONS_UPSERT_SQL = (
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id
       ORDER BY _ingested_at DESC NULLS LAST, _source_file DESC NULLS LAST, amount DESC NULLS LAST,
-               "timestamp" DESC NULLS LAST) AS rn
+               "timestamp" DESC NULLS LAST, account_id DESC NULLS LAST, merchant_category DESC NULLS LAST,
+               is_fraud DESC NULLS LAST) AS rn
   FROM s) WHERE rn = 1
 """
 )
@@ -190,13 +191,15 @@ SILVER_ACCOUNTS_UPSERT_SQL = (
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY account_id
       ORDER BY _ingested_at DESC NULLS LAST, _source_file DESC NULLS LAST, customer_id DESC NULLS LAST,
-               credit_limit DESC NULLS LAST) AS rn
+               credit_limit DESC NULLS LAST, account_age_days DESC NULLS LAST, region DESC NULLS LAST) AS rn
   FROM s) WHERE rn = 1
 """
 )
 
 ACCOUNTS_LATEST_SQL = """
 SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC) AS rn FROM accounts
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY updated_at DESC, customer_id DESC NULLS LAST,
+      account_age_days DESC NULLS LAST, credit_limit DESC NULLS LAST, account_type DESC NULLS LAST,
+      customer_segment DESC NULLS LAST, kyc_verified DESC NULLS LAST, region DESC NULLS LAST) AS rn FROM accounts
 ) WHERE rn = 1
 """
