@@ -110,7 +110,7 @@ def boosted_classifier(
         seed=seed,
         cacheNodeIds=True,
         checkpointInterval=10,
-        maxBins=64,
+        maxBins=32,
     )
     if weight_col:
         params["weightCol"] = weight_col

@@ -75,3 +75,32 @@ def test_stream_score_once_per_valid_request(spark, sf0001):
     got = rows_of_spark(scored, ["request_id", "received_at"])
     assert_same_rows(got, rows_of_spark(valid, ["request_id", "received_at"]), rel=0.0)
     assert all(0 <= r["risk_score"] <= 1 and r["risk_flag"] == int(r["risk_score"] >= 0.35) for r in scored.collect())
+
+
+def test_request_metrics_in_parts_with_restart(spark, sf001, tmp_path):
+    reqs = read_table(spark, sf001, "score_requests")
+    parts = _land_in_parts(spark, reqs, "received_at", str(tmp_path / "landing"), parts=3)
+    stream_dir = str(tmp_path / "stream_in")
+    out = str(tmp_path / "out")
+    import shutil
+
+    for i, part in enumerate(parts):
+        shutil.copytree(part, f"{stream_dir}/p{i}")
+        req.run_hourly_request_metrics(file_stream(spark, stream_dir + "/*", reqs.schema), out)
+    got = req.read_hourly_request_metrics(spark, out)
+    validity = request_validation(reqs).select("request_id", "valid")
+    first = reqs.groupBy("request_id").agg(F.min("received_at").alias("first_at"))
+    from fraudscope.functions.columns import utc_hour_start
+
+    want = (
+        reqs.join(first, "request_id").join(validity, "request_id")
+        .groupBy(utc_hour_start("received_at").alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_if(F.col("received_at") != F.col("first_at")).alias("redeliveries"),
+            F.count_if("valid").alias("valid"),
+            F.count_if(~F.col("valid")).alias("rejected"),
+        )
+    )
+    cols = ["hour", "deliveries", "redeliveries", "valid", "rejected"]
+    assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols), rel=0.0)
