@@ -76,24 +76,26 @@ def ranking_metrics_of(collapsed: DataFrame, group: str = "model_version") -> Da
     AP  = sum over distinct scores s of pos(s)/P * precision at threshold s.
     """
     cum = cumulative_counts(collapsed, group)
-    totals = cum.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    cum = cum.join(totals, on=group)
-    auc_term = F.col("pos") * (F.col("N") - F.col("cum_neg") + F.col("neg") * 0.5)
-    ap_term = F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
+    # With P = sum(pos) and N = sum(neg), negatives below s are N - cum_neg(s), so
+    # AUC * P * N = P * N - sum(pos * cum_neg) + sum(pos * neg) / 2: one aggregate, no join.
     agg = cum.groupBy(group).agg(
-        F.first("P").alias("positives"),
-        F.first("N").alias("negatives"),
-        F.sum(auc_term).alias("_auc"),
-        F.sum(ap_term).alias("_ap"),
+        F.sum("pos").alias("positives"),
+        F.sum("neg").alias("negatives"),
+        F.sum(F.col("pos").cast("double") * F.col("cum_neg")).alias("_pos_cum_neg"),
+        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_pos_neg"),
+        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_ap"),
     )
-    both = (F.col("positives") > 0) & (F.col("negatives") > 0)
+    p, n = F.col("positives"), F.col("negatives")
+    both = (p > 0) & (n > 0)
+    pn = p.cast("double") * n.cast("double")
+    auc = (pn - F.col("_pos_cum_neg") + F.col("_pos_neg") * 0.5) / pn
     return agg.select(
         group,
-        (F.col("positives") + F.col("negatives")).alias("rows"),
+        (p + n).alias("rows"),
         "positives",
         "negatives",
-        F.when(both, F.col("_auc") / (F.col("positives") * F.col("negatives"))).alias("roc_auc"),
-        F.when(F.col("positives") > 0, F.col("_ap") / F.col("positives")).alias("average_precision"),
+        F.when(both, auc).alias("roc_auc"),
+        F.when(p > 0, F.col("_ap") / p).alias("average_precision"),
     )
 
 

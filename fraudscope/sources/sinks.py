@@ -1,4 +1,4 @@
-"""Writers: replaced Parquet tables, single-file CSV exports, JSON records, batch logs.
+"""Writers: replaced Parquet tables, single-file CSV exports and JSON records.
 
 All writes go through Spark's committers, so a lost executor re-runs its task
 without leaving partial files behind.
@@ -7,7 +7,6 @@ without leaving partial files behind.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Keeps microseconds in CSV timestamps (Spark's default format cuts them to milliseconds).
@@ -60,23 +59,3 @@ def write_json_record(df: DataFrame, path: str) -> DataFrame:
     """Write a small record table as JSON lines (replacing it) and return it read back."""
     df.coalesce(1).write.mode("overwrite").json(path)
     return df.sparkSession.read.schema(df.schema).json(path)
-
-
-def latest_by_batch(log: DataFrame, keys: list[str], batch_col: str = "batch_id") -> DataFrame:
-    """Rows of a keyed update log that carry the greatest batch id of their key."""
-    newest = F.max(batch_col).over(_window(keys))
-    return log.withColumn("_newest", newest).where(F.col(batch_col) == F.col("_newest")).drop("_newest")
-
-
-def _window(keys):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*keys)
-
-
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to their own folder of a batch log.
-
-    Overwriting the folder of ``batch_id`` makes a replayed batch a no-op.
-    """
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
