@@ -30,6 +30,7 @@ def test_training_run_metrics_and_artifacts(spark, sf0001, trained):
     assert total == test.count()
     assert metrics["false_negatives"] + metrics["true_positives"] == test.where("label = 1").count()
     assert metrics["threshold"] == 0.35
+    assert metrics["roc_auc"] > 0.5
     log = jobs.run_log_job(spark, sf0001).collect()
     assert log[-1]["params"]["n_estimators"] == "40" and log[-1]["experiment"] == "fraud-risk-training"
     imp = jobs.shap_importance_job(spark, sf0001).collect()
