@@ -96,8 +96,14 @@ def boosted_classifier(
     feature_subset: str = "0.8",
     seed: int = DEFAULT_SEED,
     weight_col: str | None = "weight",
+    validation_col: str | None = None,
+    validation_tol: float = 0.01,
 ) -> GBTClassifier:
-    """MLlib gradient-boosted trees configured like the project's classifier."""
+    """MLlib gradient-boosted trees configured like the project's classifier.
+
+    With ``validation_col`` MLlib's own stopping rule applies: boosting stops
+    when the validation loss improves by less than ``validation_tol``.
+    """
     params = dict(
         featuresCol=FEATURES_VECTOR,
         labelCol="label",
@@ -114,6 +120,9 @@ def boosted_classifier(
     )
     if weight_col:
         params["weightCol"] = weight_col
+    if validation_col:
+        params["validationIndicatorCol"] = validation_col
+        params["validationTol"] = validation_tol
     return GBTClassifier(**params).setProbabilityCol(PROBABILITY).setRawPredictionCol("_raw")
 
 

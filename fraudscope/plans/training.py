@@ -24,7 +24,13 @@ from fraudscope.functions.draws import hash_key
 from fraudscope.operators.models import score_probability, train_boosted
 from fraudscope.operators.sampling import class_weight, stratified_split
 from fraudscope.operators.scores import evaluation_record
-from fraudscope.operators.training import choose_rounds, importance, shap_long
+from fraudscope.operators.training import (
+    choose_rounds,
+    fit_with_validation_loss,
+    importance,
+    shap_long,
+    validation_curve,
+)
 from fraudscope.operators.trees import load_ensemble
 from fraudscope.plans.features import build_account_features
 from fraudscope.plans.layered import data_key
@@ -80,8 +86,14 @@ def training_run(
     patience: int = 30,
     threshold: float = FLAG_THRESHOLD,
     seed: int = DEFAULT_SEED,
+    stopping: str = "average_precision",
 ) -> DataFrame:
-    """Features, split, weighted boosted trees with early stopping, test metrics, attributions."""
+    """Features, split, weighted boosted trees with early stopping, test metrics, attributions.
+
+    ``stopping`` is "average_precision" (best validation average precision
+    before a ``patience``-round stall) or "validation_loss" (MLlib's faster
+    single-fit rule).
+    """
     started = datetime.datetime.now(datetime.timezone.utc)
     run_id = uuid.uuid4().hex
     root = f"{registry_dir(spark, data_dir)}/{run_id}"
@@ -97,11 +109,16 @@ def training_run(
         model.write().save(path)
         return load_ensemble(spark, path)
 
-    best, curve, model, fitted = choose_rounds(
-        train, valid, weight, as_ensemble, max_rounds=max_rounds, patience=patience, seed=seed
-    )
-    if best != fitted:
-        model = train_boosted(train, best, MODEL_FEATURES, weight, seed=seed)
+    if stopping == "validation_loss":
+        model = fit_with_validation_loss(train, valid, weight, max_rounds, seed=seed)
+        best = len(model.stages[-1].trees)
+        curve = [(r["round"], r["validation_ap"]) for r in validation_curve(valid, as_ensemble(model)).collect()]
+    else:
+        best, curve, model, fitted = choose_rounds(
+            train, valid, weight, as_ensemble, max_rounds=max_rounds, patience=patience, seed=seed
+        )
+        if best != fitted:
+            model = train_boosted(train, best, MODEL_FEATURES, weight, seed=seed)
     model_path = f"{root}/model"
     model.write().overwrite().save(model_path)
     curve_df = spark.createDataFrame(curve, "round int, validation_ap double").withColumn(

@@ -79,3 +79,10 @@ def test_refit_repeats_staged_margins(spark, sf0001, trained):
         return model.stages[-1].trees[2].toDebugString.split("\n", 1)[1]
 
     assert body(long_model) == body(short_model)
+
+
+def test_validation_loss_stopping(spark, sf0001):
+    metrics = jobs.training_run(spark, sf0001, max_rounds=30, stopping="validation_loss").first()
+    assert metrics["true_negatives"] + metrics["false_positives"] + metrics["false_negatives"] + metrics["true_positives"] > 0
+    rounds = jobs.early_stopping_job(spark, sf0001).first()["best_round"]
+    assert 1 <= rounds <= 30
