@@ -1,64 +1,81 @@
 """Exact running sums and ranks without a single-task global window.
 
 A window ordered over a whole table (or over one class of it) runs in one
-task.  Instead, rows are cut into ordered ranges ("buckets") of the sort key,
-each range is totalled, the small table of range totals is prefix-summed, and
-the window then runs inside each range with the range's offset added.  Work
-per task is bounded by the range size, not by the table or group size.
-
-For running sums, range boundaries come from approximate quantiles of the
-sort key, so ranges hold similar numbers of rows whatever the key's
-distribution, and equal keys always share a range.  For ranks over a seeded
-hash, the hash's top bits are the range, at constant cost per row.
+task.  Instead, rows are cut into ordered ranges of the sort key, each range
+is totalled, the small table of range totals is prefix-summed, and the window
+then runs inside each range with the range's offset added.  Work per task is
+bounded by the range size, not by the table or group size.
+
+The number of ranges grows with the input so that a range holds about
+``ROWS_PER_RANGE`` rows.  For running sums, the cut points are approximate
+quantiles of the key over the whole input, collected to the driver (at most
+``MAX_RANGES`` numbers) and looked up by a binary search of CASE nodes, so
+every range, in every group, holds at most about total / ranges rows and
+equal keys share a range.  For ranks over a seeded hash, the hash's top bits
+are the range, at constant cost per row.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 1024
 
 
-def _range_index(df: DataFrame, groups: list[str], key: str, ranges: int) -> DataFrame:
-    """Adds ``_range``: index of the key's range within its group, ascending in the key."""
-    if ranges <= 1:
-        return df.withColumn("_range", F.lit(0))
-    fractions = [i / ranges for i in range(1, ranges)]
-    sketch = F.percentile_approx(key, fractions, 10 * ranges).alias("_cuts")
-    if groups:
-        joined = df.join(df.groupBy(*groups).agg(sketch), on=groups, how="inner")
-    else:
-        # One group: its ranges-1 cut points are a bounded literal, no join needed.
-        cuts = df.agg(sketch).first()["_cuts"] or []
-        joined = df.withColumn("_cuts", F.array(*[F.lit(float(c)) for c in cuts]).cast("array<double>"))
-    return joined.withColumn("_range", _count_below(F.col(key), F.col("_cuts"), 0, ranges - 1)).drop("_cuts")
+def ranges_for(rows: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> int:
+    """A power of two number of ranges giving about ``rows_per_range`` rows each."""
+    wanted = max(1, math.ceil(rows / rows_per_range))
+    return min(max_ranges, 1 << math.ceil(math.log2(wanted)))
 
 
-def _count_below(k: Column, cuts: Column, lo: int, hi: int) -> Column:
+def _count_below(k: Column, cuts: list, lo: int, hi: int) -> Column:
     """Number of the sorted cut points cuts[lo:hi] below ``k``, as a binary search of CASE nodes."""
     if lo >= hi:
         return F.lit(lo)
     mid = (lo + hi) // 2
-    return F.when(cuts.getItem(mid) < k, _count_below(k, cuts, mid + 1, hi)).otherwise(
+    return F.when(F.lit(cuts[mid]) < k, _count_below(k, cuts, mid + 1, hi)).otherwise(
         _count_below(k, cuts, lo, mid)
     )
 
 
+def quantile_ranges(df: DataFrame, key: str, ranges: int | None = None) -> Column:
+    """Expression of the key's range index (ascending in the key), from global quantile cuts.
+
+    One aggregate over ``df`` yields its row count and the key's quantiles;
+    with ``ranges`` unset, the count decides how many of the cuts are used.
+    """
+    slots = ranges or MAX_RANGES
+    fractions = [i / slots for i in range(1, slots)]
+    stats = df.agg(F.count(F.lit(1)), F.percentile_approx(key, fractions, 10 * slots)).first()
+    count, sketch = stats[0], sorted(float(c) for c in (stats[1] or []))
+    if ranges is None:
+        ranges = ranges_for(count)
+    if ranges <= 1 or not sketch:
+        return F.lit(0)
+    step = slots // ranges
+    cuts = [sketch[i * step - 1] for i in range(1, ranges)] if step > 1 else sketch
+    return _count_below(F.col(key).cast("double"), cuts, 0, len(cuts))
+
+
 def prefix_sums(
     df: DataFrame,
     groups: list[str],
     key: str,
     values: list[str],
     descending: bool = True,
-    ranges: int = DEFAULT_RANGES,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Adds ``cum_<v>``: the sum of ``v`` over rows of the group whose key is at or before this row's.
 
     ``df`` must hold one row per (groups, key); "before" means greater keys
-    when ``descending``.
+    when ``descending``.  ``ranges`` defaults to one per ``ROWS_PER_RANGE``
+    rows of ``df``.
     """
-    ranged = _range_index(df, groups, key, ranges)
+    ranged = df.withColumn("_range", quantile_ranges(df, key, ranges))
     order_range = F.col("_range").desc() if descending else F.col("_range").asc()
     order_key = F.col(key).desc() if descending else F.col(key).asc()
     totals = ranged.groupBy(*groups, "_range").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
@@ -83,18 +100,21 @@ def exact_row_rank(
     groups: list[str],
     order: list[str | Column],
     hash_col: str,
-    range_bits: int = 10,
+    rows: int,
 ) -> DataFrame:
     """Adds ``_rank``: the 0-based position of each row within its group.
 
     Rows are ordered by ``order``, whose first column must be ``hash_col``, a
-    uniformly distributed 64-bit hash.  Its top ``range_bits`` bits cut the
-    group into 2^range_bits ranges of nearly equal size at O(1) cost per row;
-    ranges are counted, the small table of counts is prefix-summed, and row
-    numbers are taken inside each range.
+    uniformly distributed 64-bit hash, and ``rows`` is the size of the largest
+    group (or the table).  The hash's top bits cut each group into ranges of
+    about ``ROWS_PER_RANGE`` rows at constant cost per row; ranges are
+    counted, the small table of counts is prefix-summed, and row numbers are
+    taken inside each range.
     """
-    shift = 64 - range_bits
-    ranged = df.withColumn("_range", F.shiftright(F.col(hash_col), shift).cast("int"))
+    bits = int(math.log2(ranges_for(rows, max_ranges=1 << 20)))
+    ranged = df.withColumn(
+        "_range", F.shiftright(F.col(hash_col), 64 - bits).cast("int") if bits else F.lit(0)
+    )
     counts = ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

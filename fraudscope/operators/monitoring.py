@@ -127,16 +127,16 @@ def amount_spikes(
     txns: DataFrame,
     z_threshold: float = 3.0,
     min_history: int = 3,
-    chunk_seconds: int = 3600,
+    chunk_seconds: int = 60,
 ) -> DataFrame:
     """Transactions whose amount is more than ``z_threshold`` deviations above the account's history.
 
     History of a row is the account's rows strictly before it in
     (timestamp, transaction_id, received_at) order; exact repeated rows count
     once.  Running count, sum and sum of squares are computed per time chunk
-    of the account, prefix-summed over the account's small chunk table, and
-    completed by a window inside each chunk, so one busy account is spread
-    over many tasks instead of one.
+    (``chunk_seconds``) of the account, prefix-summed over the account's chunk
+    table, and completed by a window inside each chunk, so one busy account is
+    spread over as many tasks as it has busy minutes instead of one.
     """
     rows = (
         txns.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull() & ~F.isnan("amount"))

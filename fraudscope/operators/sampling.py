@@ -72,7 +72,7 @@ def stratified_split(
     counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     test, validation = split_quotas(counts, test_share, validation_share)
     keyed = rows.withColumn("_h", content_hash(rows, seed, "split"))
-    ranked = exact_row_rank(keyed, [label], ["_h", *rows.columns], "_h")
+    ranked = exact_row_rank(keyed, [label], ["_h", *rows.columns], "_h", max(counts.values(), default=0))
     test_q = F.create_map(*[x for k, v in test.items() for x in (F.lit(k), F.lit(v))])
     both_q = F.create_map(*[x for k, v in test.items() for x in (F.lit(k), F.lit(v + validation[k]))])
     split = (
@@ -106,7 +106,7 @@ def label_exact_sample(txns: DataFrame, rate: float = 0.025, seed: int = DEFAULT
     n = txns.count()
     m = exact_count(n, rate)
     keyed = txns.withColumn("_h", content_hash(txns, seed, "label"))
-    ranked = exact_row_rank(keyed, [], ["_h", *txns.columns], "_h")
+    ranked = exact_row_rank(keyed, [], ["_h", *txns.columns], "_h", n)
     chosen = F.col("_rank") < m
     out = ranked.withColumns(
         {"is_fraud": chosen.cast("int"), "_draw": F.when(chosen, F.col("_rank"))}
