@@ -26,9 +26,9 @@ ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 1024
 
 
-def ranges_for(rows: int, rows_per_range: int = ROWS_PER_RANGE, max_ranges: int = MAX_RANGES) -> int:
-    """A power of two number of ranges giving about ``rows_per_range`` rows each."""
-    wanted = max(1, math.ceil(rows / rows_per_range))
+def ranges_for(rows: int, rows_per_range: int | None = None, max_ranges: int = MAX_RANGES) -> int:
+    """A power of two number of ranges giving about ``rows_per_range`` (default ``ROWS_PER_RANGE``) rows each."""
+    wanted = max(1, math.ceil(rows / (rows_per_range or ROWS_PER_RANGE)))
     return min(max_ranges, 1 << math.ceil(math.log2(wanted)))
 
 
@@ -102,7 +102,7 @@ def exact_row_rank(
     hash_col: str,
     rows: int,
 ) -> DataFrame:
-    """Adds ``_rank``: the 0-based position of each row within its group.
+    """Adds ``_rank``: a 0-based position of each row within its group.
 
     Rows are ordered by ``order``, whose first column must be ``hash_col``, a
     uniformly distributed 64-bit hash, and ``rows`` is the size of the largest
@@ -110,14 +110,31 @@ def exact_row_rank(
     about ``ROWS_PER_RANGE`` rows at constant cost per row; ranges are
     counted, the small table of counts is prefix-summed, and row numbers are
     taken inside each range.
+
+    Copies of one row share a hash and so a range.  If copies overfill a
+    range, its rows are dealt into slots by position (copies are
+    interchangeable, so which copy takes which position does not matter);
+    the slotted rows are checkpointed first so both uses see the same slots.
     """
     bits = int(math.log2(ranges_for(rows, max_ranges=1 << 20)))
     ranged = df.withColumn(
         "_range", F.shiftright(F.col(hash_col), 64 - bits).cast("int") if bits else F.lit(0)
     )
     counts = ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*groups, "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*groups, "_range").orderBy(*order)
-    out = ranged.join(offsets, on=[*groups, "_range"], how="inner")
+    fullest = counts.agg(F.max("_n")).first()[0] or 0
+    slots = max(1, math.ceil(fullest / (2 * ROWS_PER_RANGE)))
+    if slots > 1:
+        ranged = ranged.withColumn(
+            "_slot", F.pmod(F.monotonically_increasing_id(), F.lit(slots)).cast("int")
+        ).checkpoint(eager=True)
+        counts = ranged.groupBy(*groups, "_range", "_slot").agg(F.count(F.lit(1)).alias("_n"))
+    else:
+        ranged = ranged.withColumn("_slot", F.lit(0))
+        counts = counts.withColumn("_slot", F.lit(0))
+    before = Window.partitionBy(*groups).orderBy("_range", "_slot").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        *groups, "_range", "_slot", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    within = Window.partitionBy(*groups, "_range", "_slot").orderBy(*order)
+    out = ranged.join(offsets, on=[*groups, "_range", "_slot"], how="inner")
     return out.select(*df.columns, (F.col("_offset") + F.row_number().over(within) - 1).alias("_rank"))

@@ -53,3 +53,20 @@ def test_label_exact_sample_and_patterns(spark, sf001):
     orig = read_table(spark, sf001, "txns").select("transaction_id", "received_at", F.col("amount").alias("a0"))
     kept = planted.where("is_fraud = 0").join(orig, ["transaction_id", "received_at"])
     assert kept.where(~F.col("amount").eqNullSafe(F.col("a0")) & ~(F.isnan("amount") & F.isnan("a0"))).count() == 0
+
+
+def test_exact_rank_with_many_copies(spark, monkeypatch):
+    """Copies of one row that overfill a range are dealt into slots; ranks stay exact."""
+    from fraudscope.operators import cumulative
+
+    monkeypatch.setattr(cumulative, "ROWS_PER_RANGE", 50)
+    # Made-up rows: one row repeated 600 times plus 400 distinct rows.
+    rows = [("same", 1)] * 600 + [(f"r{i}", i) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(5)
+    from fraudscope.operators.sampling import content_hash
+
+    keyed = df.withColumn("_h", content_hash(df, 42, "t"))
+    ranks = sorted(r["_rank"] for r in cumulative.exact_row_rank(keyed, [], ["_h", "k", "v"], "_h", 1000).collect())
+    assert ranks == list(range(1000))
+    relabelled, m = __import__("fraudscope.operators.sampling", fromlist=["x"]).label_exact_sample(df, 0.3)
+    assert relabelled.where("is_fraud = 1").count() == m == 300
