@@ -352,3 +352,32 @@ SELECT s.account_id, s.scored_at, s.model_version, s.risk_score,
 FROM s LEFT JOIN a ON a.account_id = s.account_id
 WHERE s.risk_score >= 0.35
 """
+
+CLASSIFICATION_REPORT_SQL = _LABELLED_ROWS + """
+, c AS (
+  SELECT count(*) FILTER (WHERE label = 0 AND risk_score < 0.35) AS tn,
+         count(*) FILTER (WHERE label = 0 AND risk_score >= 0.35) AS fp,
+         count(*) FILTER (WHERE label = 1 AND risk_score < 0.35) AS fn,
+         count(*) FILTER (WHERE label = 1 AND risk_score >= 0.35) AS tp
+  FROM l
+), r AS (
+  SELECT *,
+         CASE WHEN tn + fn = 0 THEN 0 ELSE tn / (tn + fn) END AS p0, CASE WHEN tn + fp = 0 THEN 0 ELSE tn / (tn + fp) END AS r0,
+         CASE WHEN tp + fp = 0 THEN 0 ELSE tp / (tp + fp) END AS p1, CASE WHEN tp + fn = 0 THEN 0 ELSE tp / (tp + fn) END AS r1,
+         tn + fp AS s0, tp + fn AS s1
+  FROM c
+), f AS (
+  SELECT *, CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f0,
+            CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1,
+            s0 + s1 AS n
+  FROM r
+)
+SELECT '0' AS entry, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, CASE WHEN n = 0 THEN 0 ELSE (tn + tp) / n END, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg',
+       CASE WHEN n = 0 THEN 0 ELSE (p0 * s0 + p1 * s1) / n END,
+       CASE WHEN n = 0 THEN 0 ELSE (r0 * s0 + r1 * s1) / n END,
+       CASE WHEN n = 0 THEN 0 ELSE (f0 * s0 + f1 * s1) / n END, CAST(n AS BIGINT) FROM f
+"""
