@@ -104,3 +104,22 @@ def test_request_metrics_in_parts_with_restart(spark, sf001, tmp_path):
     )
     cols = ["hour", "deliveries", "redeliveries", "valid", "rejected"]
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols), rel=0.0)
+
+
+def test_hourly_scores_in_parts_with_restart(spark, sf001, tmp_path):
+    log = read_table(spark, sf001, "score_log")
+    parts = _land_in_parts(spark, log, "logged_at", str(tmp_path / "landing"), parts=3)
+    stream_dir = str(tmp_path / "stream_in")
+    out = str(tmp_path / "out")
+    import shutil
+
+    for i, part in enumerate(parts):
+        shutil.copytree(part, f"{stream_dir}/p{i}")
+        sc.run_hourly_score_metrics(file_stream(spark, stream_dir + "/*", log.schema), out)
+    got = sc.read_hourly_score_metrics(spark, out)
+    sql = """
+      SELECT time_bucket(INTERVAL 1 HOUR, scored_at AT TIME ZONE 'UTC') AS hour, CAST(count(*) AS BIGINT) AS rows,
+             avg(risk_score) AS mean_score, avg(CASE WHEN risk_score >= 0.35 THEN 1.0 ELSE 0.0 END) AS flag_rate
+      FROM (SELECT DISTINCT ON (score_id) * FROM score_log) WHERE risk_score IS NOT NULL AND NOT isnan(risk_score)
+      GROUP BY 1"""
+    compare_with_sql(got, duck(sf001), sql, rel=1e-9)
