@@ -381,3 +381,46 @@ UNION ALL SELECT 'weighted avg',
        CASE WHEN n = 0 THEN 0 ELSE (r0 * s0 + r1 * s1) / n END,
        CASE WHEN n = 0 THEN 0 ELSE (f0 * s0 + f1 * s1) / n END, CAST(n AS BIGINT) FROM f
 """
+
+
+def fraud_report_summary(fraud_reports: DataFrame) -> DataFrame:
+    """Investigated cases per UTC month of reporting: outcomes, confirmation rate, amounts claimed.
+
+    Outcomes are compared trimmed and lower-cased; repeated report rows count once.
+    """
+    from fraudscope.functions.columns import utc_month
+
+    reports = fraud_reports.dropDuplicates(["report_id"]).withColumn(
+        "_outcome", F.lower(F.regexp_replace("outcome", r"^\s+|\s+$", ""))
+    )
+    agg = reports.groupBy(utc_month("reported_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.count_if(F.col("_outcome") == "confirmed_fraud").alias("confirmed"),
+        F.count_if(F.col("_outcome") == "legitimate").alias("legitimate"),
+        F.count_if(F.col("_outcome") == "disputed").alias("disputed"),
+        F.count_if(F.col("_outcome").isNull()).alias("no_outcome"),
+        F.coalesce(F.sum(F.when(F.col("_outcome") == "confirmed_fraud", F.col("amount_claimed"))), F.lit(0.0)).alias(
+            "confirmed_amount"
+        ),
+    )
+    decided = F.col("confirmed") + F.col("legitimate")
+    return agg.withColumn("confirmation_rate", safe_ratio("confirmed", decided))
+
+
+FRAUD_REPORT_SUMMARY_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (report_id) *, lower(trim(outcome, ' \t\n\r')) AS o FROM fraud_reports
+)
+SELECT CAST(date_trunc('month', reported_at AT TIME ZONE 'UTC') AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS reports, CAST(count(DISTINCT account_id) AS BIGINT) AS accounts,
+       CAST(count(*) FILTER (WHERE o = 'confirmed_fraud') AS BIGINT) AS confirmed,
+       CAST(count(*) FILTER (WHERE o = 'legitimate') AS BIGINT) AS legitimate,
+       CAST(count(*) FILTER (WHERE o = 'disputed') AS BIGINT) AS disputed,
+       CAST(count(*) FILTER (WHERE o IS NULL) AS BIGINT) AS no_outcome,
+       coalesce(sum(amount_claimed) FILTER (WHERE o = 'confirmed_fraud'), 0.0) AS confirmed_amount,
+       CASE WHEN count(*) FILTER (WHERE o IN ('confirmed_fraud', 'legitimate')) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE o = 'confirmed_fraud'))
+                 / (count(*) FILTER (WHERE o IN ('confirmed_fraud', 'legitimate'))) END AS confirmation_rate
+FROM r GROUP BY 1
+"""

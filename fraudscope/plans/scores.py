@@ -65,3 +65,8 @@ def review_queue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts whose latest served score is flagged, with current attributes."""
     current = accounts_latest(read_table(spark, data_dir, "accounts"))
     return scores.review_queue(read_table(spark, data_dir, "score_log"), current)
+
+
+def fraud_report_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly investigated cases: outcomes, confirmation rate and confirmed amounts."""
+    return scores.fraud_report_summary(read_table(spark, data_dir, "fraud_reports"))
