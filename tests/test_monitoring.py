@@ -92,3 +92,21 @@ def test_alerts_append(spark, sf001, tmp_path):
     assert jobs.alerts_job(spark, sf001, path).count() == 2 * first
     checks = {r["check"] for r in jobs.build_alerts(spark, sf001).collect()}
     assert "schema_drift" in checks
+
+
+def test_amount_percentiles_rank_error(spark, sf001):
+    txns = read_table(spark, sf001, "txns").where("mcc_code IS NOT NULL AND amount IS NOT NULL AND NOT isnan(amount)")
+    by_code = {}
+    for r in txns.select("mcc_code", "amount").collect():
+        by_code.setdefault(r[0], []).append(r[1])
+    for r in jobs.amount_percentiles_job(spark, sf001).collect():
+        values = sorted(by_code[r["mcc_code"]])
+        n = len(values)
+        assert r["n"] == n
+        for q, v in ((0.5, r["p50"]), (0.95, r["p95"]), (0.99, r["p99"])):
+            assert v in values
+            lo = sum(x < v for x in values) + 1
+            hi = sum(x <= v for x in values)
+            # A rank is a whole number, so small groups are allowed half a rank more.
+            slack = max(0.01 * n, 0.5)
+            assert lo - slack <= q * n <= hi + slack
