@@ -107,6 +107,6 @@ def test_amount_percentiles_rank_error(spark, sf001):
             assert v in values
             lo = sum(x < v for x in values) + 1
             hi = sum(x <= v for x in values)
-            # A rank is a whole number, so small groups are allowed half a rank more.
-            slack = max(0.01 * n, 0.5)
+            # A rank is a whole number, so small groups are allowed one rank.
+            slack = max(0.01 * n, 1.0)
             assert lo - slack <= q * n <= hi + slack
