@@ -1,6 +1,5 @@
 """Streams equal their batch counterparts, also when fed in several files and restarted."""
 
-import pytest
 from conftest import duck
 from helpers import assert_same_rows, compare_with_sql, rows_of_spark
 from pyspark.sql import functions as F
