@@ -497,13 +497,17 @@ c AS (
          count(*) FILTER (WHERE label = 1) AS pos,
          count(*) FILTER (WHERE label = 0) AS neg
   FROM l GROUP BY month
+), r AS (
+  SELECT month, label,
+         rank() OVER (PARTITION BY month ORDER BY risk_score)
+           + (count(*) OVER (PARTITION BY month, risk_score) - 1) / 2.0 AS avg_rank
+  FROM l WHERE label IS NOT NULL
 ), w AS (
-  SELECT p.month, sum(CASE WHEN p.risk_score > n.risk_score THEN 1.0 WHEN p.risk_score = n.risk_score THEN 0.5 ELSE 0 END) AS wins
-  FROM l p JOIN l n ON p.month = n.month AND p.label = 1 AND n.label = 0 GROUP BY p.month
+  SELECT month, sum(CASE WHEN label = 1 THEN avg_rank ELSE 0 END) AS rank_sum FROM r GROUP BY month
 )
 SELECT c.month, CAST(scores AS BIGINT) AS scores, CAST(labelled AS BIGINT) AS labelled,
        labelled / scores AS coverage,
-       CASE WHEN pos > 0 AND neg > 0 THEN w.wins / (pos * neg) END AS roc_auc,
+       CASE WHEN pos > 0 AND neg > 0 THEN (w.rank_sum - pos * (pos + 1) / 2.0) / (pos * neg) END AS roc_auc,
        CASE WHEN flagged > 0 THEN tp / flagged END AS precision,
        CASE WHEN pos > 0 THEN tp / pos END AS recall
 FROM c LEFT JOIN w USING (month)

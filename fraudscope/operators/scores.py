@@ -274,19 +274,22 @@ v AS (SELECT model_version, risk_score, label FROM l UNION ALL SELECT 'all', ris
 """
 
 ROC_AUC_SQL = _LABELLED_ROWS + """
-, pairs AS (
-  SELECT p.model_version,
-         sum(CASE WHEN p.risk_score > n.risk_score THEN 1.0 WHEN p.risk_score = n.risk_score THEN 0.5 ELSE 0 END) AS wins
-  FROM v p JOIN v n ON p.model_version = n.model_version AND p.label = 1 AND n.label = 0
-  GROUP BY p.model_version
+, r AS (
+  -- Mann-Whitney: average rank of each score among its version's rows (ties share the mean rank).
+  SELECT model_version, label,
+         rank() OVER (PARTITION BY model_version ORDER BY risk_score)
+           + (count(*) OVER (PARTITION BY model_version, risk_score) - 1) / 2.0 AS avg_rank
+  FROM v
 ), c AS (
   SELECT model_version, CAST(count(*) AS BIGINT) AS rows, CAST(sum(label) AS BIGINT) AS positives,
-         CAST(count(*) - sum(label) AS BIGINT) AS negatives
-  FROM v GROUP BY model_version
+         CAST(count(*) - sum(label) AS BIGINT) AS negatives,
+         sum(CASE WHEN label = 1 THEN avg_rank ELSE 0 END) AS rank_sum
+  FROM r GROUP BY model_version
 )
-SELECT c.model_version, c.rows, c.positives, c.negatives,
-       CASE WHEN c.positives > 0 AND c.negatives > 0 THEN pairs.wins / (c.positives * c.negatives) END AS roc_auc
-FROM c LEFT JOIN pairs USING (model_version)
+SELECT model_version, rows, positives, negatives,
+       CASE WHEN positives > 0 AND negatives > 0
+            THEN (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS roc_auc
+FROM c
 """
 
 AVERAGE_PRECISION_SQL = _LABELLED_ROWS + """
