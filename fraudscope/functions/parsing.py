@@ -76,4 +76,6 @@ def parse_iso_timestamp(c: str | Column) -> Column:
         part(6).cast("decimal(8,6)"),
         zone,
     )
-    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), built)
+    # make_timestamp would roll a 60th second into the next minute; ISO time has no such second.
+    valid_second = F.substring(part(6), 1, 2).try_cast("int") < 60
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN) & valid_second, built)

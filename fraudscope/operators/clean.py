@@ -124,6 +124,7 @@ WITH b AS (
               THEN try_cast(amount_text AS DOUBLE) END AS amount,
          merchant_category,
          CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?')
+              AND CAST(substr(ts_text, 12, 2) AS INTEGER) < 24
               THEN try_cast(ts_text AS TIMESTAMPTZ) END AS "timestamp",
          CASE WHEN regexp_full_match(fraud_text, '[+-]?[0-9]+([.]0+)?')
               THEN try_cast(regexp_extract(fraud_text, '^([+-]?[0-9]+)', 1) AS INTEGER) END AS is_fraud,

@@ -45,6 +45,8 @@ def test_dirty_bronze_rows(spark):
         ("d8", "a2", " 1e3 ", None, "2025-12-01T12:10:00.123456+02:00", "1"),
         ("d9", "a2", "1,234.50", None, "2025-12-01T10:10:00Z", "1"),
         ("d10", "a2", "3", None, "2025-02-30T10:10:00Z", "1"),
+        ("d11", "a2", "3", None, "2025-02-03T10:10:60Z", "1"),
+        ("d12", "a2", "3", None, "2025-02-03T24:00:00Z", "1"),
     ]
     bronze = spark.createDataFrame(
         rows, "transaction_id string, account_id string, amount string, merchant_category string, timestamp string, is_fraud string"
