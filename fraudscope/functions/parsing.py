@@ -59,23 +59,14 @@ def parse_truncated_int(c: str | Column) -> Column:
 
 
 def parse_iso_timestamp(c: str | Column) -> Column:
-    """ISO-8601 text to an instant; no offset means UTC; impossible dates give NULL."""
-    c = col_(c)
+    """ISO-8601 text to an instant; no offset means UTC; impossible dates and times give NULL.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, ISO_TIMESTAMP_PATTERN, i)
-
-    offset = part(8)
-    zone = F.when((offset == "") | (offset == "Z"), F.lit("UTC")).otherwise(offset)
-    built = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
-        zone,
-    )
-    # make_timestamp would roll a 60th second into the next minute; ISO time has no such second.
-    valid_second = F.substring(part(6), 1, 2).try_cast("int") < 60
-    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN) & valid_second, built)
+    One pattern check, then Spark's strict datetime parser on the text with
+    'T' as separator and an explicit offset, so the session time zone never
+    applies.
+    """
+    c = col_(c)
+    with_t = F.regexp_replace(c, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ", "$1T")
+    zoned = F.when(with_t.rlike(r"(Z|[+-][0-9]{2}:[0-9]{2})$"), with_t).otherwise(F.concat(with_t, F.lit("Z")))
+    parsed = F.try_to_timestamp(zoned, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"))
+    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), parsed)
