@@ -228,9 +228,10 @@ def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log: one appended record per training run."""
+    """The run log's records of training runs on this input folder (one appended record per run)."""
     latest_run_dir(spark, data_dir)
-    return read_run_log(spark)
+    prefix = registry_dir(spark, data_dir) + "/"
+    return read_run_log(spark).where(F.col("model_path").startswith(prefix))
 
 
 def shap_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
