@@ -31,8 +31,9 @@ def test_training_run_metrics_and_artifacts(spark, sf0001, trained):
     assert metrics["false_negatives"] + metrics["true_positives"] == test.where("label = 1").count()
     assert metrics["threshold"] == 0.35
     assert metrics["roc_auc"] > 0.5
-    log = jobs.run_log_job(spark, sf0001).collect()
+    log = sorted(jobs.run_log_job(spark, sf0001).collect(), key=lambda r: r["started_at"])
     assert log[-1]["params"]["n_estimators"] == "40" and log[-1]["experiment"] == "fraud-risk-training"
+    assert log[-1]["model_path"].startswith(root) and log[-1]["true_positives"] == metrics["true_positives"]
     imp = jobs.shap_importance_job(spark, sf0001).collect()
     assert sorted(r["rank"] for r in imp) == list(range(1, 18))
     assert all(r["mean_shap"] >= 0 for r in imp)
