@@ -87,3 +87,34 @@ def test_validation_loss_stopping(spark, sf0001):
     assert metrics["true_negatives"] + metrics["false_positives"] + metrics["false_negatives"] + metrics["true_positives"] > 0
     rounds = jobs.early_stopping_job(spark, sf0001).first()["best_round"]
     assert 1 <= rounds <= 30
+
+
+def _average_precision(scores, labels):
+    """Brute-force average precision: sum over distinct thresholds of recall step times precision."""
+    positives = sum(labels)
+    if positives == 0:
+        return None
+    total, prev_recall = 0.0, 0.0
+    for t in sorted(set(scores), reverse=True):
+        flagged = [y for s, y in zip(scores, labels) if s >= t]
+        tp = sum(flagged)
+        recall = tp / positives
+        total += (recall - prev_recall) * tp / len(flagged)
+        prev_recall = recall
+    return total
+
+
+def test_validation_curve_matches_brute_force(spark, sf0001, trained):
+    from fraudscope.operators.training import validation_curve
+
+    _, root = trained
+    ens = load_ensemble(spark, f"{root}/model")
+    valid = spark.read.parquet(f"{root}/split").where("split = 'validation'")
+    curve = {r["round"]: r["validation_ap"] for r in validation_curve(valid, ens).collect()}
+    pdf = valid.toPandas()
+    X = pdf[list(MODEL_FEATURES)].astype(float).fillna(0.0).to_numpy()
+    staged = ens.staged_margins(X)
+    labels = pdf["label"].tolist()
+    for j in range(staged.shape[1]):
+        want = _average_precision(list(staged[:, j]), labels)
+        assert (want is None and curve[j + 1] is None) or math.isclose(curve[j + 1], want, rel_tol=1e-9)
