@@ -141,7 +141,12 @@ def amount_spikes(
     rows = (
         txns.where(F.col("account_id").isNotNull() & F.col("amount").isNotNull() & ~F.isnan("amount"))
         .distinct()
-        .withColumn("_chunk", F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000)))
+        .withColumn(
+            # Never NULL, so the join below infers no extra filter and both uses of the
+            # deduplicated rows share one shuffle.
+            "_chunk",
+            F.coalesce(F.floor(F.unix_micros("timestamp") / F.lit(chunk_seconds * 1_000_000)), F.lit(0)),
+        )
     )
     order = [F.col("timestamp"), F.col("transaction_id"), F.col("received_at")]
     x = F.col("amount")
