@@ -1,67 +1,49 @@
 """The scoring-request stream: first-delivery tracking, scoring with the boosted model, hourly metrics.
 
 Redeliveries of a request (same request_id and payload, later received_at)
-are recognised with per-request state kept by ``applyInPandasWithState``:
-the state remembers the first delivery's time and expires once the event-time
-watermark passes it by ``redelivery_window``, so state stays bounded by the
-requests of that window.  Within one micro-batch all deliveries of a request
-meet in the same group, so the earliest is always the one kept.
+are recognised per micro-batch with JVM-side operations only: the batch's
+earliest delivery of each request id is anti-joined with the ids already
+seen, which every batch records in a log partitioned by batch id and UTC day
+of first delivery.  Only the log's days within ``redelivery_days`` of the
+batch are read, so the work per batch stays bounded as the stream grows, and
+a batch re-run after a restart ignores its own earlier attempt (it reads only
+smaller batch ids and overwrites its own folder).
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from fraudscope.functions.columns import risk_flag, risk_level, utc_hour_start
+from fraudscope.functions.columns import risk_flag, risk_level, utc_date, utc_hour_start
 from fraudscope.operators.models import score_probability
 from fraudscope.operators.requests import request_features, validate_requests
 from fraudscope.schemas import FLAG_THRESHOLD, MODEL_FEATURES
 from fraudscope.streaming.common import read_batch_log, run_stream, write_batch_folder
 
-DEFAULT_REDELIVERY_WINDOW = "1 day"
-
-
-def _window_ms(window: str) -> int:
-    value, unit = window.split()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(float(value) * seconds * 1000)
-
-
-def mark_first_deliveries(requests: DataFrame, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
-    """Adds ``is_first``: true on the earliest delivery of each request_id, false on redeliveries."""
-    window_ms = _window_ms(redelivery_window)
-    keyed = requests.withColumn("_ts_us", F.unix_micros("received_at"))
-    out_schema = T.StructType(keyed.schema.fields + [T.StructField("is_first", T.BooleanType())])
-    state_schema = T.StructType([T.StructField("first_us", T.LongType())])
-    columns = [f.name for f in out_schema.fields]
-
-    def track(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["_ts_us"], kind="stable")
-        is_first = [False] * len(pdf)
-        if state.exists:
-            first_us = state.get[0]
-        else:
-            first_us = int(pdf["_ts_us"].iloc[0])
-            is_first[0] = True
-            state.update((first_us,))
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(first_us // 1000 + window_ms, watermark + 1))
-        pdf["is_first"] = is_first
-        yield pdf[columns]
-
-    return (
-        keyed.withWatermark("received_at", redelivery_window)
-        .groupBy("request_id")
-        .applyInPandasWithState(track, out_schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
-        .drop("_ts_us")
+DEFAULT_REDELIVERY_DAYS = 1
+
+
+def mark_first_in_batch(batch: DataFrame, batch_id: int, seen_path: str, redelivery_days: int) -> DataFrame:
+    """Adds ``is_first`` to a micro-batch: true on the earliest delivery of a request id in the stream.
+
+    Records the batch's new request ids in the seen log at ``seen_path``.
+    """
+    spark = batch.sparkSession
+    first_day = F.unix_date(utc_date("_first_at"))
+    earliest = batch.groupBy("request_id").agg(F.min("received_at").alias("_first_at"))
+    lo, hi = earliest.agg(F.min(first_day), F.max(first_day)).first()
+    seen = read_batch_log(spark, seen_path)
+    if seen is not None and lo is not None:
+        recent = seen.where((F.col("batch_id") < batch_id) & F.col("day").between(lo - redelivery_days, hi))
+        earliest = earliest.join(recent.select("request_id"), on="request_id", how="left_anti")
+    record = earliest.select("request_id", first_day.alias("day"))
+    record.write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch_id={int(batch_id)}")
+    marked = batch.join(earliest, on="request_id", how="left")
+    return marked.withColumn("is_first", F.coalesce(F.col("received_at") == F.col("_first_at"), F.lit(False))).drop(
+        "_first_at"
     )
 
 
@@ -105,7 +87,7 @@ def run_stream_score(
     model_path: str,
     out_root: str,
     threshold: float = FLAG_THRESHOLD,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
+    redelivery_days: int = DEFAULT_REDELIVERY_DAYS,
     until_done: bool = True,
 ):
     """Scores the request stream: responses to ``out_root/scores``, rejects to ``out_root/quarantine``.
@@ -114,16 +96,16 @@ def run_stream_score(
     folders, so a batch re-run after a restart replaces its earlier output.
     """
     model = PipelineModel.load(model_path)
-    firsts = mark_first_deliveries(requests, redelivery_window).where("is_first").drop("is_first")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(batch).persist()
+        firsts = mark_first_in_batch(batch, batch_id, f"{out_root}/seen", redelivery_days).where("is_first")
+        checked = validate_requests(firsts).persist()
         write_batch_folder(score_requests(model, checked, threshold), f"{out_root}/scores", batch_id)
         rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "payload", "reason")
         write_batch_folder(rejected, f"{out_root}/quarantine", batch_id)
         checked.unpersist()
 
-    return run_stream(firsts, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
+    return run_stream(requests, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
 
 
 def read_scores(spark, out_root: str) -> DataFrame:
@@ -143,13 +125,13 @@ HOURLY_PARTIAL_SCHEMA = T.StructType(
 
 
 def run_hourly_request_metrics(
-    requests: DataFrame, out_root: str, redelivery_window: str = DEFAULT_REDELIVERY_WINDOW, until_done: bool = True
+    requests: DataFrame, out_root: str, redelivery_days: int = DEFAULT_REDELIVERY_DAYS, until_done: bool = True
 ):
     """Per-batch partial counts per hour of arrival; ``read_hourly_request_metrics`` sums them."""
-    marked = mark_first_deliveries(requests, redelivery_window)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(batch)
+        marked = mark_first_in_batch(batch, batch_id, f"{out_root}/seen", redelivery_days)
+        checked = validate_requests(marked)
         partial = checked.groupBy(utc_hour_start("received_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.count_if(~F.col("is_first")).alias("redeliveries"),
@@ -158,7 +140,7 @@ def run_hourly_request_metrics(
         )
         write_batch_folder(partial, f"{out_root}/partials", batch_id)
 
-    return run_stream(marked, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
+    return run_stream(requests, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
 
 
 def read_hourly_request_metrics(spark, out_root: str) -> DataFrame:
