@@ -427,3 +427,51 @@ SELECT CAST(date_trunc('month', reported_at AT TIME ZONE 'UTC') AS DATE) AS mont
                  / (count(*) FILTER (WHERE o IN ('confirmed_fraud', 'legitimate'))) END AS confirmation_rate
 FROM r GROUP BY 1
 """
+
+
+def model_comparison(labelled: DataFrame, threshold: float = FLAG_THRESHOLD) -> DataFrame:
+    """Champion and challenger side by side: per UTC month and model version, served scores,
+    mean score, flag rate, labelled rows and ROC-AUC over the labelled rows.
+
+    Both versions score live traffic (one as shadow), so their monthly figures
+    over the same accounts show whether the newer model ranks fraud better.
+    """
+    from fraudscope.functions.columns import utc_month
+
+    rows = labelled.withColumn("month", utc_month("scored_at")).withColumn(
+        "_g", F.concat_ws("|", F.col("month").cast("string"), F.col("model_version"))
+    )
+    summary = rows.groupBy("_g", "month", "model_version").agg(
+        F.count(F.lit(1)).alias("scores"),
+        F.avg("risk_score").alias("mean_score"),
+        F.avg((F.col("risk_score") >= threshold).cast("double")).alias("flag_rate"),
+        F.count("label").alias("labelled"),
+    )
+    collapsed = collapsed_by_score(rows, per_version=True, group="_g", with_overall=False)
+    auc = ranking_metrics_of(collapsed, group="_g").select("_g", "roc_auc")
+    return summary.join(auc, on="_g", how="left").select(
+        "month", "model_version", "scores", "mean_score", "flag_rate", "labelled", "roc_auc"
+    )
+
+
+MODEL_COMPARISON_SQL = "WITH ls AS (" + LABELLED_SCORES_SQL + """), m AS (
+  SELECT *, CAST(date_trunc('month', scored_at AT TIME ZONE 'UTC') AS DATE) AS month FROM ls
+), s AS (
+  SELECT month, model_version, CAST(count(*) AS BIGINT) AS scores, avg(risk_score) AS mean_score,
+         avg(CASE WHEN risk_score >= 0.35 THEN 1.0 ELSE 0.0 END) AS flag_rate,
+         CAST(count(label) AS BIGINT) AS labelled,
+         count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM m GROUP BY month, model_version
+), r AS (
+  SELECT month, model_version, label,
+         rank() OVER (PARTITION BY month, model_version ORDER BY risk_score)
+           + (count(*) OVER (PARTITION BY month, model_version, risk_score) - 1) / 2.0 AS avg_rank
+  FROM m WHERE label IS NOT NULL
+), w AS (
+  SELECT month, model_version, sum(CASE WHEN label = 1 THEN avg_rank ELSE 0 END) AS rank_sum
+  FROM r GROUP BY month, model_version
+)
+SELECT s.month, s.model_version, scores, mean_score, flag_rate, labelled,
+       CASE WHEN pos > 0 AND neg > 0 THEN (w.rank_sum - pos * (pos + 1) / 2.0) / (pos * neg) END AS roc_auc
+FROM s LEFT JOIN w USING (month, model_version)
+"""

@@ -70,3 +70,8 @@ def review_queue_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_report_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly investigated cases: outcomes, confirmation rate and confirmed amounts."""
     return scores.fraud_report_summary(read_table(spark, data_dir, "fraud_reports"))
+
+
+def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly champion / challenger figures per model version: volume, mean score, flag rate, ROC-AUC."""
+    return scores.model_comparison(labelled(spark, data_dir))

@@ -22,6 +22,7 @@ def test_labelled_scores(spark, sf001):
         (jobs.confusion_matrix_job, scores.CONFUSION_MATRIX_SQL),
         (jobs.classification_report_job, scores.CLASSIFICATION_REPORT_SQL),
         (jobs.fraud_report_summary_job, scores.FRAUD_REPORT_SUMMARY_SQL),
+        (jobs.model_comparison_job, scores.MODEL_COMPARISON_SQL),
         (jobs.risk_flags_job, scores.RISK_FLAGS_SQL),
         (jobs.review_queue_job, scores.REVIEW_QUEUE_SQL),
     ],
