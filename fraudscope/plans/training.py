@@ -172,7 +172,11 @@ def latest_run_dir(spark: SparkSession, data_dir: str) -> str:
             .first()
         )
         if newest is not None:
-            return newest["model_path"].rsplit("/", 1)[0]
+            try:
+                PipelineModel.load(newest["model_path"])
+                return newest["model_path"].rsplit("/", 1)[0]
+            except Exception:
+                pass  # the logged model is gone: train a new one below
     training_run(spark, data_dir)
     return latest_run_dir(spark, data_dir)
 
