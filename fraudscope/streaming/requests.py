@@ -98,12 +98,15 @@ def run_stream_score(
     model = PipelineModel.load(model_path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several writes; read its files once.
+        batch = batch.persist()
         firsts = mark_first_in_batch(batch, batch_id, f"{out_root}/seen", redelivery_days).where("is_first")
         checked = validate_requests(firsts).persist()
         write_batch_folder(score_requests(model, checked, threshold), f"{out_root}/scores", batch_id)
         rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "payload", "reason")
         write_batch_folder(rejected, f"{out_root}/quarantine", batch_id)
         checked.unpersist()
+        batch.unpersist()
 
     return run_stream(requests, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
 
@@ -130,6 +133,7 @@ def run_hourly_request_metrics(
     """Per-batch partial counts per hour of arrival; ``read_hourly_request_metrics`` sums them."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         marked = mark_first_in_batch(batch, batch_id, f"{out_root}/seen", redelivery_days)
         checked = validate_requests(marked)
         partial = checked.groupBy(utc_hour_start("received_at").alias("hour")).agg(
@@ -139,6 +143,7 @@ def run_hourly_request_metrics(
             F.count_if(~F.col("valid")).alias("rejected"),
         )
         write_batch_folder(partial, f"{out_root}/partials", batch_id)
+        batch.unpersist()
 
     return run_stream(requests, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
 
