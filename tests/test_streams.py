@@ -122,3 +122,28 @@ def test_hourly_scores_in_parts_with_restart(spark, sf001, tmp_path):
       FROM (SELECT DISTINCT ON (score_id) * FROM score_log) WHERE risk_score IS NOT NULL AND NOT isnan(risk_score)
       GROUP BY 1"""
     compare_with_sql(got, duck(sf001), sql, rel=1e-9)
+
+
+def test_stream_score_in_parts_with_restart(spark, sf001, sf0001, tmp_path):
+    from fraudscope.plans.training import latest_run_dir
+
+    model_path = f"{latest_run_dir(spark, sf0001)}/model"
+    reqs = read_table(spark, sf001, "score_requests")
+    parts = _land_in_parts(spark, reqs, "received_at", str(tmp_path / "landing"), parts=3)
+    stream_dir = str(tmp_path / "stream_in")
+    out = str(tmp_path / "out")
+    import shutil
+
+    for i, part in enumerate(parts):
+        shutil.copytree(part, f"{stream_dir}/p{i}")
+        req.run_stream_score(file_stream(spark, stream_dir + "/*", reqs.schema), model_path, out)
+    checked = request_validation(reqs)
+    scored = req.read_scores(spark, out)
+    cols = ["request_id", "received_at"]
+    assert_same_rows(rows_of_spark(scored, cols), rows_of_spark(checked.where("valid"), cols), rel=0.0)
+    quarantined = spark.read.parquet(f"{out}/quarantine").select("request_id", "reason")
+    assert_same_rows(
+        rows_of_spark(quarantined, ["request_id", "reason"]),
+        rows_of_spark(checked.where("NOT valid"), ["request_id", "reason"]),
+        rel=0.0,
+    )
