@@ -147,3 +147,18 @@ def test_stream_score_in_parts_with_restart(spark, sf001, sf0001, tmp_path):
         rows_of_spark(checked.where("NOT valid"), ["request_id", "reason"]),
         rel=0.0,
     )
+
+
+def test_silver_stream_in_parts_with_restart(spark, sf001, tmp_path):
+    bronze = read_table(spark, sf001, "bronze_txns")
+    parts = _land_in_parts(spark, bronze, "_ingested_at", str(tmp_path / "landing"), parts=3)
+    stream_dir = str(tmp_path / "stream_in")
+    out = str(tmp_path / "out")
+    import shutil
+
+    for i, part in enumerate(parts):
+        shutil.copytree(part, f"{stream_dir}/p{i}")
+        tb.run_silver_stream(file_stream(spark, stream_dir + "/*", bronze.schema), f"{out}/table", f"{out}/_checkpoint")
+    # Running again with nothing new adds nothing.
+    tb.run_silver_stream(file_stream(spark, stream_dir + "/*", bronze.schema), f"{out}/table", f"{out}/_checkpoint")
+    compare_with_sql(tb.read_silver(spark, f"{out}/table"), duck(sf001), SILVER_TRANSACTIONS_SQL)
