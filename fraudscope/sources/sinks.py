@@ -44,15 +44,16 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Headed CSV with a declared schema; without one, types are inferred (an extra pass over the files)."""
+    reader = (
         spark.read.option("header", True)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("escape", '"')
         .option("multiLine", True)
-        .schema(schema)
-        .csv(path)
     )
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
 
 
 def write_json_record(df: DataFrame, path: str) -> DataFrame:

@@ -99,3 +99,14 @@ def test_logistic_training_and_batch_score(spark, sf001):
         z = coef["(intercept)"] + sum(coef[f] * float(r[f] or 0) for f in layered.GOLD_MODEL_FEATURES)
         assert math.isclose(r["risk_score"], 1 / (1 + math.exp(-z)), rel_tol=1e-9, abs_tol=1e-12)
         assert r["risk_flag"] == int(r["risk_score"] >= 0.5)
+
+
+def test_csv_without_schema_infers_types(spark, sf001, tmp_path):
+    from fraudscope.sources.sinks import read_csv, write_csv
+
+    gold = layered.build_gold(spark, sf001)
+    write_csv(gold, str(tmp_path / "g"))
+    back = read_csv(spark, str(tmp_path / "g"))
+    types = dict(back.dtypes)
+    assert types["tx_count"] in ("int", "bigint") and types["avg_amount"] == "double"
+    assert back.count() == gold.count()
