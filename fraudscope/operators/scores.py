@@ -105,10 +105,12 @@ def ranking_metrics(labelled: DataFrame, per_version: bool = True) -> DataFrame:
 
 
 def roc_auc(labelled: DataFrame) -> DataFrame:
+    """Exact ROC-AUC per model version and over all versions."""
     return ranking_metrics(labelled).select("model_version", "rows", "positives", "negatives", "roc_auc")
 
 
 def average_precision(labelled: DataFrame) -> DataFrame:
+    """Non-interpolated average precision per model version and over all versions."""
     return ranking_metrics(labelled).select("model_version", "rows", "positives", "average_precision")
 
 

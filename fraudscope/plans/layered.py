@@ -68,6 +68,7 @@ def silver_accounts_job(spark: SparkSession, data_dir: str, output_path: str | N
 
 
 def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table as a lazy plan: silver rules on both bronze tables, aggregate, attributes."""
     st = clean.silver_transactions(read_table(spark, data_dir, "bronze_txns"))
     sa = clean.silver_accounts(read_table(spark, data_dir, "bronze_accounts"))
     return clean.gold_risk_features(st, sa)
@@ -106,6 +107,7 @@ def gold_logistic_training_job(spark: SparkSession, data_dir: str, model_path: s
 
 
 def load_or_train_gold_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved logistic scorer of this input folder, trained first if missing."""
     path = gold_model_path(spark, data_dir)
     try:
         return PipelineModel.load(path)

@@ -74,6 +74,7 @@ def active_accounts_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All monitor outputs of this input folder combined into alert rows."""
     txns = read_table(spark, data_dir, "txns")
     score_log = read_table(spark, data_dir, "score_log")
     return mon.alerts(

@@ -12,6 +12,7 @@ from fraudscope.sources.tables import read_table
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served scores of this input folder with their delayed outcomes."""
     return scores.labelled_scores(read_table(spark, data_dir, "score_log"), read_table(spark, data_dir, "fraud_reports"))
 
 

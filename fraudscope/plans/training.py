@@ -208,6 +208,7 @@ def early_stopping_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_probability(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
+    """Fraud probability of every feature row from the saved model at ``model_path``."""
     model = PipelineModel.load(model_path)
     return score_probability(model, rows, MODEL_FEATURES).select("account_id", "risk_score")
 

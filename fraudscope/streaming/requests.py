@@ -112,6 +112,7 @@ def run_stream_score(
 
 
 def read_scores(spark, out_root: str) -> DataFrame:
+    """All scored requests written by the stream."""
     log = read_batch_log(spark, f"{out_root}/scores", SCORE_SCHEMA)
     return log.select(*SCORE_SCHEMA.fieldNames()) if log is not None else spark.createDataFrame([], SCORE_SCHEMA)
 
@@ -149,6 +150,7 @@ def run_hourly_request_metrics(
 
 
 def read_hourly_request_metrics(spark, out_root: str) -> DataFrame:
+    """Deliveries, redeliveries, valid and rejected requests per hour, summed over batches."""
     log = read_batch_log(spark, f"{out_root}/partials", HOURLY_PARTIAL_SCHEMA)
     if log is None:
         return spark.createDataFrame([], HOURLY_PARTIAL_SCHEMA)

@@ -50,6 +50,7 @@ def run_hourly_score_metrics(
     duplicate_window: str = DEFAULT_DUPLICATE_WINDOW,
     until_done: bool = True,
 ):
+    """Per-batch partial sums per hour of scoring; ``read_hourly_score_metrics`` combines them."""
     scores = distinct_scores_stream(score_log, duplicate_window)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -64,6 +65,7 @@ def run_hourly_score_metrics(
 
 
 def read_hourly_score_metrics(spark, out_root: str) -> DataFrame:
+    """Rows, mean score and flag rate per hour from the per-batch partial sums."""
     log = read_batch_log(spark, f"{out_root}/partials", HOURLY_PARTIAL_SCHEMA)
     if log is None:
         log = spark.createDataFrame([], HOURLY_PARTIAL_SCHEMA)
@@ -93,6 +95,7 @@ def run_microbatch_metrics(
 
 
 def read_microbatch_metrics(spark, out_root: str) -> DataFrame:
+    """One record per micro-batch: batch id, rows, flagged rows and score sum."""
     log = read_batch_log(spark, f"{out_root}/batches", MICROBATCH_SCHEMA)
     if log is None:
         return spark.createDataFrame([], T.StructType([T.StructField("batch_id", T.LongType())] + MICROBATCH_SCHEMA.fields))

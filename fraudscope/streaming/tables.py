@@ -31,6 +31,7 @@ def run_silver_stream(bronze: DataFrame, table_path: str, checkpoint: str, until
 
 
 def read_silver(spark: SparkSession, table_path: str) -> DataFrame:
+    """The silver table written by the stream."""
     return spark.read.parquet(table_path).select(*SILVER_TXN_COLUMNS)
 
 
