@@ -31,6 +31,11 @@ def odd():
         (score_jobs.roc_auc_job, scores.ROC_AUC_SQL),
         (score_jobs.average_precision_job, scores.AVERAGE_PRECISION_SQL),
         (score_jobs.review_queue_job, scores.REVIEW_QUEUE_SQL),
+        (score_jobs.classification_report_job, scores.CLASSIFICATION_REPORT_SQL),
+        (score_jobs.fraud_report_summary_job, scores.FRAUD_REPORT_SUMMARY_SQL),
+        (score_jobs.model_comparison_job, scores.MODEL_COMPARISON_SQL),
+        (monitoring_jobs.score_drift_job, monitoring.SCORE_DRIFT_SQL),
+        (monitoring_jobs.delayed_label_metrics_job, monitoring.DELAYED_LABEL_METRICS_SQL),
         (monitoring_jobs.amount_spikes_job, monitoring.AMOUNT_SPIKES_SQL),
         (monitoring_jobs.null_rates_job, monitoring.NULL_RATES_SQL),
         (streams.request_validation_job, REQUEST_VALIDATION_SQL),
