@@ -164,7 +164,8 @@ def components(links: DataFrame) -> DataFrame:
 def group_near_copies(docs: DataFrame, length: int = SHINGLE, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Groups of documents linked by shingle sets at least ``percent`` similar.
 
-    Returns ``key`` (a document's id and text hash as JSON), ``doc_id``,
+    Returns ``key`` (a document's id and text hash as JSON), ``first_key`` (that of
+    the group's first document), ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``. Texts
     without words, null ones too, are linked with nothing. Rows repeated under the
     smallest id are all kept; an empty table gives an empty result.
@@ -204,13 +205,25 @@ def group_near_copies(docs: DataFrame, length: int = SHINGLE, percent: int = SIM
 
     doc_id = F.from_json("key", f"doc_id {kind.simpleString()}")["doc_id"]
     rows = documents.join(roots, "node", "left").select("key", doc_id.alias("doc_id"), "n_shingles", F.coalesce("root", "node").alias("root"))
-    smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
+    smallest = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "key"))["key"].alias("first_key"))
     return rows.join(smallest, "root", "left").select(
-        "key", "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
+        "key", F.coalesce("first_key", "key").alias("first_key"), "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"),
         F.col("doc_id").eqNullSafe(F.coalesce("least", "doc_id")).alias("kept"),
     )
 
 
+def keep_one_of_each_group(docs: DataFrame, length: int = SHINGLE, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The documents without all but the first of each group; repeated rows with words stay once."""
+    rows = group_near_copies(docs, length, percent).where("n_shingles > 0")
+    decided = rows.groupBy("key").agg(F.min("first_key").alias("first_key"), F.count("*").alias("n"))
+    decided = _saved(decided.where("key != first_key or n > 1"), "copies")
+    keyed = docs.withColumn("__key", F.to_json(_key()))
+    dropped = decided.select(F.col("key").alias("__key"))
+    repeated = decided.where("key = first_key").select(F.col("key").alias("__key"))
+    single = keyed.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])
+    return keyed.join(dropped, "__key", "left_anti").unionByName(single).select(*docs.columns)
+
+
 def group_near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy groups of all documents, on shingles of two words."""
-    return group_near_copies(read_table(spark, data_dir, "documents"), length=2).drop("key")
+    return group_near_copies(read_table(spark, data_dir, "documents"), length=2).drop("key", "first_key")
