@@ -215,8 +215,14 @@ def mcc_drift(
     day = utc_date("timestamp")
     in_base = (day >= F.lit(baseline[0]).cast("date")) & (day < F.lit(baseline[1]).cast("date"))
     in_cur = (day >= F.lit(current[0]).cast("date")) & (day < F.lit(current[1]).cast("date"))
+    # Bounds a day wider than the periods reach the scan whatever the session's time zone.
+    first = F.lit(min(baseline[0], current[0])).cast("date")
+    end = F.lit(max(baseline[1], current[1])).cast("date")
+    in_reach = (F.col("timestamp") >= F.date_sub(first, 1).cast("timestamp")) & (
+        F.col("timestamp") < F.date_add(end, 1).cast("timestamp")
+    )
     per_code = (
-        txns.where(F.col("mcc_code").isNotNull())
+        txns.where(F.col("mcc_code").isNotNull() & in_reach)
         .groupBy("mcc_code")
         .agg(F.count_if(in_base).alias("baseline_rows"), F.count_if(in_cur).alias("current_rows"))
         .where((F.col("baseline_rows") > 0) | (F.col("current_rows") > 0))

@@ -83,7 +83,7 @@ def ranking_metrics_of(collapsed: DataFrame, group: str = "model_version") -> Da
         F.sum("neg").alias("negatives"),
         F.sum(F.col("pos").cast("double") * F.col("cum_neg")).alias("_pos_cum_neg"),
         F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_pos_neg"),
-        F.sum(F.col("pos") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_ap"),
+        F.sum(F.col("pos").cast("double") * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("_ap"),
     )
     p, n = F.col("positives"), F.col("negatives")
     both = (p > 0) & (n > 0)

@@ -89,6 +89,8 @@ def build_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_job(spark: SparkSession, data_dir: str, alert_table: str | None = None) -> DataFrame:
     """Runs every monitor, appends the alert rows to the alert table, returns this run's alerts."""
     path = alert_table or run_dir(spark, "alerts")
-    current = build_alerts(spark, data_dir)
+    own = run_dir(spark, "alerts-of-run")
+    build_alerts(spark, data_dir).write.parquet(own)
+    current = spark.read.parquet(own)
     append_parquet(current, path)
-    return spark.read.parquet(path)
+    return current

@@ -27,8 +27,12 @@ def file_stream(
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table file ``<data_dir>/<name>.parquet`` read as a stream, with the table's schema."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
+    """The table ``<data_dir>/<name>.parquet``, one file or a folder of part files, as a stream."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    schema = table.schema
+    if not all(file.endswith(f"/{name}.parquet") for file in table.inputFiles()):
+        return file_stream(spark, path, schema, "*.parquet", max_files_per_trigger)
     return file_stream(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger)
 
 

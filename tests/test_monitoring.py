@@ -89,7 +89,8 @@ def test_percentiles_and_active_accounts(spark, sf001):
 def test_alerts_append(spark, sf001, tmp_path):
     path = str(tmp_path / "alerts")
     first = jobs.alerts_job(spark, sf001, path).count()
-    assert jobs.alerts_job(spark, sf001, path).count() == 2 * first
+    assert jobs.alerts_job(spark, sf001, path).count() == first
+    assert spark.read.parquet(path).count() == 2 * first
     checks = {r["check"] for r in jobs.build_alerts(spark, sf001).collect()}
     assert "schema_drift" in checks
 

@@ -162,3 +162,14 @@ def test_silver_stream_in_parts_with_restart(spark, sf001, tmp_path):
     # Running again with nothing new adds nothing.
     tb.run_silver_stream(file_stream(spark, stream_dir + "/*", bronze.schema), f"{out}/table", f"{out}/_checkpoint")
     compare_with_sql(tb.read_silver(spark, f"{out}/table"), duck(sf001), SILVER_TRANSACTIONS_SQL)
+
+
+def test_folder_tables_are_streamed_whole(spark, sf0001, tmp_path):
+    from fraudscope.streaming.common import run_stream, table_stream
+
+    log = spark.read.parquet(f"{sf0001}/score_log.parquet")
+    log.repartition(3).write.parquet(str(tmp_path / "score_log.parquet"))
+    for i, folder in enumerate((sf0001, str(tmp_path))):
+        seen = []
+        run_stream(table_stream(spark, folder, "score_log"), str(tmp_path / f"state{i}"), lambda df, _: seen.append(df.count()))
+        assert sum(seen) == log.count()
