@@ -26,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them, so that long-lived streams do not fill the disk.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

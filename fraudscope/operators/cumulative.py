@@ -111,30 +111,35 @@ def exact_row_rank(
     counted, the small table of counts is prefix-summed, and row numbers are
     taken inside each range.
 
-    Copies of one row share a hash and so a range.  If copies overfill a
-    range, its rows are dealt into slots by position (copies are
-    interchangeable, so which copy takes which position does not matter);
-    the slotted rows are checkpointed first so both uses see the same slots.
+    Copies of one row share a hash.  A hash with over ``ROWS_PER_RANGE`` rows
+    gets a part of its range to itself, dealt into slots by position: its rows
+    are equal, so it does not matter which of them takes which place.  All
+    other rows are ordered by content alone, however the table is partitioned.
     """
     bits = int(math.log2(ranges_for(rows, max_ranges=1 << 20)))
-    ranged = df.withColumn(
-        "_range", F.shiftright(F.col(hash_col), 64 - bits).cast("int") if bits else F.lit(0)
-    )
-    counts = ranged.groupBy(*groups, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    range_of = F.shiftright(F.col(hash_col), 64 - bits).cast("int") if bits else F.lit(0)
+    ranged = df.withColumn("_range", range_of).withColumns({"_part": F.lit(0), "_slot": F.lit(0)})
+    parts = [*groups, "_range", "_part", "_slot"]
+    counts = ranged.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
     fullest = counts.agg(F.max("_n")).first()[0] or 0
-    slots = max(1, math.ceil(fullest / (2 * ROWS_PER_RANGE)))
-    if slots > 1:
-        ranged = ranged.withColumn(
-            "_slot", F.pmod(F.monotonically_increasing_id(), F.lit(slots)).cast("int")
-        ).checkpoint(eager=True)
-        counts = ranged.groupBy(*groups, "_range", "_slot").agg(F.count(F.lit(1)).alias("_n"))
-    else:
-        ranged = ranged.withColumn("_slot", F.lit(0))
-        counts = counts.withColumn("_slot", F.lit(0))
-    before = Window.partitionBy(*groups).orderBy("_range", "_slot").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *groups, "_range", "_slot", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    within = Window.partitionBy(*groups, "_range", "_slot").orderBy(*order)
-    out = ranged.join(offsets, on=[*groups, "_range", "_slot"], how="inner")
+    if fullest > 2 * ROWS_PER_RANGE:
+        copies = ranged.groupBy("_range", hash_col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > ROWS_PER_RANGE)
+        crowded = copies.groupBy("_range").agg(
+            F.collect_list(hash_col).alias("_hashes"), F.ceil(F.max("_n") / ROWS_PER_RANGE).alias("_slots")
+        )
+        alone = F.coalesce(F.array_contains("_hashes", F.col(hash_col)), F.lit(False))
+        below = F.coalesce(F.size(F.filter("_hashes", lambda h: h < F.col(hash_col))), F.lit(0))
+        # Both uses of the slots below must see the same ones.
+        ranged = (
+            ranged.join(crowded, "_range", "left")
+            .withColumn("_part", F.when(F.col("_hashes").isNull(), 0).otherwise(2 * below + alone.cast("int")))
+            .withColumn("_slot", F.when(alone, F.pmod(F.monotonically_increasing_id(), F.col("_slots"))).otherwise(0).cast("int"))
+            .drop("_hashes", "_slots")
+            .checkpoint(eager=True)
+        )
+        counts = ranged.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_range", "_part", "_slot").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*parts, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(*parts).orderBy(*order)
+    out = ranged.join(offsets, on=parts, how="inner")
     return out.select(*df.columns, (F.col("_offset") + F.row_number().over(within) - 1).alias("_rank"))

@@ -133,7 +133,8 @@ def amount_spikes(
 
     History of a row is the account's rows strictly before it in
     (timestamp, transaction_id, received_at) order; exact repeated rows count
-    once.  Running count, sum and sum of squares are computed per time chunk
+    once.  Running count, sum and sum of squares, taken around the mean of the
+    account's first chunk so that large amounts keep their digits, are computed per time chunk
     (``chunk_seconds``) of the account, prefix-summed over the account's chunk
     table, and completed by a window inside each chunk, so one busy account is
     spread over as many tasks as it has busy minutes instead of one.
@@ -152,15 +153,21 @@ def amount_spikes(
     x = F.col("amount")
     chunk_totals = rows.groupBy("account_id", "_chunk").agg(
         F.count(F.lit(1)).alias("_cn"),
-        F.sum(x).alias("_cs"),
-        F.sum(x * x).alias("_cq"),
+        F.avg(x).alias("_cmean"),
+        F.var_pop(x).alias("_cvar"),
         F.min(x).alias("_cmin"),
         F.max(x).alias("_cmax"),
     )
     before_chunks = Window.partitionBy("account_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = chunk_totals.select(
+    first_chunk = Window.partitionBy("account_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, 0)
+    away = F.col("_cmean") - F.col("_center")
+    centred = chunk_totals.withColumn("_center", F.first("_cmean").over(first_chunk)).withColumns(
+        {"_cs": F.col("_cn") * away, "_cq": F.col("_cn") * (F.col("_cvar") + away * away)}
+    )
+    offsets = centred.select(
         "account_id",
         "_chunk",
+        "_center",
         F.coalesce(F.sum("_cn").over(before_chunks), F.lit(0)).alias("_on"),
         F.coalesce(F.sum("_cs").over(before_chunks), F.lit(0.0)).alias("_os"),
         F.coalesce(F.sum("_cq").over(before_chunks), F.lit(0.0)).alias("_oq"),
@@ -168,20 +175,22 @@ def amount_spikes(
         F.max("_cmax").over(before_chunks).alias("_omax"),
     )
     within = Window.partitionBy("account_id", "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = x - F.col("_center")
     hist = rows.join(offsets, on=["account_id", "_chunk"]).select(
         "transaction_id",
         "received_at",
         "account_id",
         "timestamp",
         "amount",
+        "_center",
         (F.col("_on") + F.count(x).over(within)).alias("history_rows"),
-        (F.col("_os") + F.coalesce(F.sum(x).over(within), F.lit(0.0))).alias("_s"),
-        (F.col("_oq") + F.coalesce(F.sum(x * x).over(within), F.lit(0.0))).alias("_q"),
+        (F.col("_os") + F.coalesce(F.sum(d).over(within), F.lit(0.0))).alias("_s"),
+        (F.col("_oq") + F.coalesce(F.sum(d * d).over(within), F.lit(0.0))).alias("_q"),
         F.least(F.col("_omin"), F.min(x).over(within)).alias("_min"),
         F.greatest(F.col("_omax"), F.max(x).over(within)).alias("_max"),
     )
     n = F.col("history_rows")
-    mean = F.col("_s") / n
+    mean = F.col("_center") + F.col("_s") / n
     var = F.greatest((F.col("_q") - F.col("_s") * F.col("_s") / n) / (n - 1), F.lit(0.0))
     # Equal history amounts have deviation exactly 0, whatever the rounding of the sums.
     std = F.when(F.col("_min") == F.col("_max"), F.lit(0.0)).otherwise(F.sqrt(var))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudscope.schemas import MODEL_FEATURES
 
+END_OF_PAYLOAD = "end of payload"
 NUMERIC_JSON_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -42,10 +43,12 @@ def validate_requests(requests: DataFrame, payload: str = "payload", features=MO
     the first that is not).  Missing or null features and unknown fields are
     allowed.  Also adds ``_v``, the parsed payload, for feature extraction.
     """
-    v = F.try_parse_json(F.col(payload))
-    parsed = requests.withColumn("_v", v)
+    # The parser stops after the first value; the marker behind it shows that nothing else followed.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f',"{END_OF_PAYLOAD}"]')))
+    parsed = requests.withColumn("_w", wrapped).withColumn("_v", F.try_variant_get("_w", "$[0]", "variant"))
     v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    whole = F.try_variant_get("_w", "$[1]", "string") == END_OF_PAYLOAD
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & whole, F.lit(False))
     acc_type = _json_type(v, "account_id")
     acc = F.when(acc_type == "STRING", F.try_variant_get(v, "$.account_id", "string"))
     missing_account = acc.isNull() | (F.regexp_replace(acc, r"^\s+|\s+$", "") == "")
@@ -56,7 +59,7 @@ def validate_requests(requests: DataFrame, payload: str = "payload", features=MO
         bad = present & ~(_is_number(t) & (F.try_variant_get(v, f"$.{name}", "double") >= 0))
         rules.append(F.when(bad, F.lit(f"bad_feature:{name}")))
     reason = F.coalesce(*rules)
-    return parsed.withColumns({"account_id": acc, "reason": reason}).withColumn("valid", F.col("reason").isNull())
+    return parsed.withColumns({"account_id": acc, "reason": reason}).withColumn("valid", F.col("reason").isNull()).drop("_w")
 
 
 def request_features(validated: DataFrame, features=MODEL_FEATURES) -> DataFrame:

@@ -68,11 +68,16 @@ def stratified_split(
     test_share: Fraction = TEST_SHARE,
     validation_share: Fraction = VALIDATION_SHARE,
 ) -> DataFrame:
-    """Adds ``split``: 'test', 'validation' or 'train', exact sizes per class."""
+    """Adds ``split``: 'test', 'validation' or 'train', exact sizes per class.
+
+    The draw leaves out fractional columns: the last digits of averages and
+    deviations depend on the order in which rows were summed.
+    """
+    exact = rows.select(*[c for c, kind in rows.dtypes if kind not in ("double", "float")])
     counts = {r[label]: r["n"] for r in rows.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     test, validation = split_quotas(counts, test_share, validation_share)
-    keyed = rows.withColumn("_h", content_hash(rows, seed, "split"))
-    ranked = exact_row_rank(keyed, [label], ["_h", *rows.columns], "_h", max(counts.values(), default=0))
+    keyed = rows.withColumn("_h", content_hash(exact, seed, "split"))
+    ranked = exact_row_rank(keyed, [label], ["_h", *exact.columns], "_h", max(counts.values(), default=0))
     test_q = F.create_map(*[x for k, v in test.items() for x in (F.lit(k), F.lit(v))])
     both_q = F.create_map(*[x for k, v in test.items() for x in (F.lit(k), F.lit(v + validation[k]))])
     split = (

@@ -25,7 +25,7 @@ from fraudscope.operators.versions import latest_per_key, merge_latest, read_lat
 from fraudscope.functions.columns import risk_flag, utc_date
 from fraudscope.schemas import BATCH_FLAG_THRESHOLD, GOLD_MODEL_FEATURES
 from fraudscope.sources.sinks import read_csv, replace_parquet, write_csv
-from fraudscope.sources.tables import read_table
+from fraudscope.sources.tables import is_written, read_table
 
 GOLD_SCHEMA = T.StructType(
     [
@@ -52,7 +52,8 @@ ACCOUNT_VERSION_ORDER = ["_ingested_at", "_source_file", "customer_id", "credit_
 
 def data_key(data_dir: str) -> str:
     """A short stable key of an input folder, naming models trained on it."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    folder = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1(folder.encode()).hexdigest()[:12]
 
 
 def silver_transactions_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -109,11 +110,9 @@ def gold_logistic_training_job(spark: SparkSession, data_dir: str, model_path: s
 def load_or_train_gold_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The saved logistic scorer of this input folder, trained first if missing."""
     path = gold_model_path(spark, data_dir)
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+    if not is_written(spark, f"{path}/metadata"):
         gold_logistic_training_job(spark, data_dir, path)
-        return PipelineModel.load(path)
+    return PipelineModel.load(path)
 
 
 def batch_score(

@@ -17,7 +17,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from fraudscope.config import run_dir, shared_dir
 from fraudscope.functions.draws import hash_key
@@ -36,6 +35,7 @@ from fraudscope.plans.features import build_account_features
 from fraudscope.plans.layered import data_key
 from fraudscope.schemas import DEFAULT_SEED, FLAG_THRESHOLD, MODEL_FEATURES
 from fraudscope.sources.sinks import read_csv, replace_parquet, write_csv, write_json_record
+from fraudscope.sources.tables import is_written, read_if_written
 
 EXPERIMENT = "fraud-risk-training"
 EXPLAIN_ROWS = 500
@@ -119,6 +119,8 @@ def training_run(
         )
         if best != fitted:
             model = train_boosted(train, best, MODEL_FEATURES, weight, seed=seed)
+    fitted = score_probability(model, features, MODEL_FEATURES).withColumnRenamed("risk_score", "score_before")
+    replace_parquet(fitted, f"{root}/fitted_scores")
     model_path = f"{root}/model"
     model.write().overwrite().save(model_path)
     curve_df = spark.createDataFrame(curve, "round int, validation_ap double").withColumn(
@@ -154,10 +156,7 @@ def training_run(
 
 
 def read_run_log(spark: SparkSession) -> DataFrame | None:
-    try:
-        return spark.read.schema(RUN_LOG_SCHEMA).parquet(run_log_path(spark))
-    except AnalysisException:
-        return None
+    return read_if_written(spark, run_log_path(spark), RUN_LOG_SCHEMA)
 
 
 def latest_run_dir(spark: SparkSession, data_dir: str) -> str:
@@ -171,12 +170,8 @@ def latest_run_dir(spark: SparkSession, data_dir: str) -> str:
             .select("model_path")
             .first()
         )
-        if newest is not None:
-            try:
-                PipelineModel.load(newest["model_path"])
-                return newest["model_path"].rsplit("/", 1)[0]
-            except Exception:
-                pass  # the logged model is gone: train a new one below
+        if newest is not None and is_written(spark, f"{newest['model_path']}/metadata"):
+            return newest["model_path"].rsplit("/", 1)[0]
     training_run(spark, data_dir)
     return latest_run_dir(spark, data_dir)
 
@@ -220,14 +215,12 @@ def predict_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Saves the trained model to a new folder, loads it from there alone and scores with both."""
+    """Scores of the fitted model, kept before it was saved, beside those of a copy of the saved model."""
     root = latest_run_dir(spark, data_dir)
-    in_memory = PipelineModel.load(f"{root}/model")
     copy_path = run_dir(spark, "model_copy")
-    in_memory.write().save(copy_path)
+    PipelineModel.load(f"{root}/model").write().save(copy_path)
     loaded = PipelineModel.load(copy_path)
-    rows = build_account_features(spark, data_dir)
-    before = score_probability(in_memory, rows, MODEL_FEATURES).withColumnRenamed("risk_score", "score_before")
+    before = spark.read.parquet(f"{root}/fitted_scores")
     both = score_probability(loaded, before, MODEL_FEATURES)
     return both.select("account_id", "score_before", F.col("risk_score").alias("score_after"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 
 def read_landed_csv(spark: SparkSession, landing_root: str, fields) -> DataFrame:
-    """Rows of every headed ``*.csv`` file under ``landing_root``, plus ``_source_file``.
+    """Rows of every headed CSV file under ``landing_root``, plus ``_source_file``.
 
     An empty field is NULL; ``_source_file`` is the file's path relative to
     the landing root.
@@ -30,11 +30,11 @@ def read_landed_csv(spark: SparkSession, landing_root: str, fields) -> DataFrame
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
         .schema(schema)
         .csv(root)
     )
-    path = F.col("_metadata.file_path")
+    # The path comes URL-encoded, but for plus signs, which decoding would turn into spaces.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     marker = root.split("://", 1)[-1]
     relative = F.substring(path, F.locate(marker, path) + F.lit(len(marker) + 1), 1 << 20)
     return rows.select(*fields, relative.alias("_source_file"))

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,3 +20,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     filters of the calling job into the scan.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no file has been written; other faults are raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as fault:
+        if fault.getCondition() not in NOTHING_WRITTEN:
+            raise
+        return None
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

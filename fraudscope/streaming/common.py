@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+
+from fraudscope.sources.tables import read_if_written
 
 
 def file_stream(
@@ -43,13 +45,25 @@ def write_batch_folder(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batch_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """All batch folders of a log, with their ``batch_id`` column; None if nothing was written."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())]))
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
+    if schema is not None:
+        schema = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    return read_if_written(spark, path, schema)
+
+
+def only_unseen(rows: DataFrame, key: str, batch_id: int, log_path: str) -> DataFrame:
+    """The rows, one per ``key``, whose key no earlier batch has recorded in the log.
+
+    Records them under this batch.  The log keeps every key, sorted inside its
+    files, so that a batch reads only the row groups around its own keys.  A
+    batch that is run again ignores and replaces what it recorded before.
+    """
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    seen = read_batch_log(rows.sparkSession, log_path)
+    if seen is not None and lowest is not None:
+        earlier = seen.where((F.col("batch_id") < batch_id) & F.col(key).between(lowest, highest))
+        rows = rows.join(earlier.select(key), key, "left_anti")
+    write_batch_folder(rows.select(key).sortWithinPartitions(key), log_path, batch_id)
+    return rows
 
 
 def run_stream(

@@ -1,13 +1,8 @@
 """The scoring-request stream: first-delivery tracking, scoring with the boosted model, hourly metrics.
 
 Redeliveries of a request (same request_id and payload, later received_at)
-are recognised per micro-batch with JVM-side operations only: the batch's
-earliest delivery of each request id is anti-joined with the ids already
-seen, which every batch records in a log partitioned by batch id and UTC day
-of first delivery.  Only the log's days within ``redelivery_days`` of the
-batch are read, so the work per batch stays bounded as the stream grows, and
-a batch re-run after a restart ignores its own earlier attempt (it reads only
-smaller batch ids and overwrites its own folder).
+are recognised however late they come: the batch's earliest delivery of each
+request id is compared with the log of all ids seen by earlier batches.
 """
 
 from __future__ import annotations
@@ -17,30 +12,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fraudscope.functions.columns import risk_flag, risk_level, utc_date, utc_hour_start
+from fraudscope.functions.columns import risk_flag, risk_level, utc_hour_start
 from fraudscope.operators.models import score_probability
 from fraudscope.operators.requests import request_features, validate_requests
 from fraudscope.schemas import FLAG_THRESHOLD, MODEL_FEATURES
-from fraudscope.streaming.common import read_batch_log, run_stream, write_batch_folder
+from fraudscope.streaming.common import only_unseen, read_batch_log, run_stream, write_batch_folder
 
-DEFAULT_REDELIVERY_DAYS = 1
 
-
-def mark_first_in_batch(batch: DataFrame, batch_id: int, seen_path: str, redelivery_days: int) -> DataFrame:
+def mark_first_in_batch(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
     """Adds ``is_first`` to a micro-batch: true on the earliest delivery of a request id in the stream.
 
     Records the batch's new request ids in the seen log at ``seen_path``.
     """
-    spark = batch.sparkSession
-    first_day = F.unix_date(utc_date("_first_at"))
     earliest = batch.groupBy("request_id").agg(F.min("received_at").alias("_first_at"))
-    lo, hi = earliest.agg(F.min(first_day), F.max(first_day)).first()
-    seen = read_batch_log(spark, seen_path)
-    if seen is not None and lo is not None:
-        recent = seen.where((F.col("batch_id") < batch_id) & F.col("day").between(lo - redelivery_days, hi))
-        earliest = earliest.join(recent.select("request_id"), on="request_id", how="left_anti")
-    record = earliest.select("request_id", first_day.alias("day"))
-    record.write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch_id={int(batch_id)}")
+    earliest = only_unseen(earliest, "request_id", batch_id, seen_path)
     marked = batch.join(earliest, on="request_id", how="left")
     return marked.withColumn("is_first", F.coalesce(F.col("received_at") == F.col("_first_at"), F.lit(False))).drop(
         "_first_at"
@@ -87,7 +72,6 @@ def run_stream_score(
     model_path: str,
     out_root: str,
     threshold: float = FLAG_THRESHOLD,
-    redelivery_days: int = DEFAULT_REDELIVERY_DAYS,
     until_done: bool = True,
 ):
     """Scores the request stream: responses to ``out_root/scores``, rejects to ``out_root/quarantine``.
@@ -100,7 +84,7 @@ def run_stream_score(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several writes; read its files once.
         batch = batch.persist()
-        firsts = mark_first_in_batch(batch, batch_id, f"{out_root}/seen", redelivery_days).where("is_first")
+        firsts = mark_first_in_batch(batch, batch_id, f"{out_root}/seen").where("is_first")
         checked = validate_requests(firsts).persist()
         write_batch_folder(score_requests(model, checked, threshold), f"{out_root}/scores", batch_id)
         rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "payload", "reason")
@@ -129,13 +113,13 @@ HOURLY_PARTIAL_SCHEMA = T.StructType(
 
 
 def run_hourly_request_metrics(
-    requests: DataFrame, out_root: str, redelivery_days: int = DEFAULT_REDELIVERY_DAYS, until_done: bool = True
+    requests: DataFrame, out_root: str, until_done: bool = True
 ):
     """Per-batch partial counts per hour of arrival; ``read_hourly_request_metrics`` sums them."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        marked = mark_first_in_batch(batch, batch_id, f"{out_root}/seen", redelivery_days)
+        marked = mark_first_in_batch(batch, batch_id, f"{out_root}/seen")
         checked = validate_requests(marked)
         partial = checked.groupBy(utc_hour_start("received_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("deliveries"),

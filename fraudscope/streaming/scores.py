@@ -1,8 +1,7 @@
 """Metrics of the served-score log read as a stream: hourly aggregates and per-micro-batch figures.
 
-A score logged twice arrives with the same score_id at (nearly) the same
-logged_at, so duplicates are dropped with ``dropDuplicatesWithinWatermark``
-on score_id, whose state expires with the logged_at watermark.  Hourly
+A score logged twice counts once: every micro-batch is compared with the log
+of all score ids seen before, so no row is too late to count.  Hourly
 aggregates are kept as per-batch partial sums in batch folders: a late row
 adds a partial to its own hour (the hour's row updates), a re-run batch
 replaces its own partials, and reading the table sums the partials.
@@ -16,9 +15,7 @@ from pyspark.sql import types as T
 
 from fraudscope.functions.columns import nan_to_null, safe_ratio, utc_hour_start
 from fraudscope.schemas import FLAG_THRESHOLD
-from fraudscope.streaming.common import read_batch_log, run_stream, write_batch_folder
-
-DEFAULT_DUPLICATE_WINDOW = "1 hour"
+from fraudscope.streaming.common import only_unseen, read_batch_log, run_stream, write_batch_folder
 
 HOURLY_PARTIAL_SCHEMA = T.StructType(
     [
@@ -37,9 +34,9 @@ MICROBATCH_SCHEMA = T.StructType(
 )
 
 
-def distinct_scores_stream(score_log: DataFrame, duplicate_window: str = DEFAULT_DUPLICATE_WINDOW) -> DataFrame:
-    """Scores with a value, each score_id once."""
-    once = score_log.withWatermark("logged_at", duplicate_window).dropDuplicatesWithinWatermark(["score_id"])
+def distinct_scores(batch: DataFrame, batch_id: int, seen_path: str) -> DataFrame:
+    """The micro-batch's scores with a value, each score_id once in the whole stream."""
+    once = only_unseen(batch.dropDuplicates(["score_id"]), "score_id", batch_id, seen_path)
     return once.withColumn("risk_score", nan_to_null("risk_score")).where(F.col("risk_score").isNotNull())
 
 
@@ -47,21 +44,18 @@ def run_hourly_score_metrics(
     score_log: DataFrame,
     out_root: str,
     threshold: float = FLAG_THRESHOLD,
-    duplicate_window: str = DEFAULT_DUPLICATE_WINDOW,
     until_done: bool = True,
 ):
     """Per-batch partial sums per hour of scoring; ``read_hourly_score_metrics`` combines them."""
-    scores = distinct_scores_stream(score_log, duplicate_window)
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(utc_hour_start("scored_at").alias("hour")).agg(
+        partial = distinct_scores(batch, batch_id, f"{out_root}/seen").groupBy(utc_hour_start("scored_at").alias("hour")).agg(
             F.count(F.lit(1)).alias("rows"),
             F.sum("risk_score").alias("score_sum"),
             F.count_if(F.col("risk_score") >= threshold).alias("flagged"),
         )
         write_batch_folder(partial, f"{out_root}/partials", batch_id)
 
-    return run_stream(scores, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
+    return run_stream(score_log, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
 
 
 def read_hourly_score_metrics(spark, out_root: str) -> DataFrame:
@@ -77,21 +71,18 @@ def run_microbatch_metrics(
     score_log: DataFrame,
     out_root: str,
     threshold: float = FLAG_THRESHOLD,
-    duplicate_window: str = DEFAULT_DUPLICATE_WINDOW,
     until_done: bool = True,
 ):
     """Rows, flagged rows and score sum of each micro-batch, one record per batch id."""
-    scores = distinct_scores_stream(score_log, duplicate_window)
-
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        record = batch.agg(
+        record = distinct_scores(batch, batch_id, f"{out_root}/seen").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(F.col("risk_score") >= threshold).alias("flagged"),
             F.coalesce(F.sum("risk_score"), F.lit(0.0)).alias("score_sum"),
         )
         write_batch_folder(record.coalesce(1), f"{out_root}/batches", batch_id)
 
-    return run_stream(scores, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
+    return run_stream(score_log, f"{out_root}/_checkpoint", on_batch, until_done=until_done)
 
 
 def read_microbatch_metrics(spark, out_root: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+import statistics
 
 import pytest
 from conftest import duck
@@ -111,3 +112,15 @@ def test_amount_percentiles_rank_error(spark, sf001):
             # A rank is a whole number, so small groups are allowed one rank.
             slack = max(0.01 * n, 1.0)
             assert lo - slack <= q * n <= hi + slack
+
+
+def test_spike_over_large_steady_amounts(spark):
+    # Made-up amounts near 1e8 that differ by cents, then a jump by one.
+    amounts = [1e8 + 0.01 * (i % 3) for i in range(30)] + [1e8 + 1.0]
+    rows = [(f"t{i:02}", "a", x, i * 600) for i, x in enumerate(amounts)]
+    txns = spark.createDataFrame(rows, "transaction_id string, account_id string, amount double, s long").select(
+        "transaction_id", "account_id", "amount", F.timestamp_seconds("s").alias("timestamp"), F.timestamp_seconds("s").alias("received_at")
+    )
+    found = mon.amount_spikes(txns).collect()
+    assert [r["transaction_id"] for r in found] == ["t30"]
+    assert math.isclose(found[0]["history_std"], statistics.stdev(amounts[:30]), rel_tol=1e-4)

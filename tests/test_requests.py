@@ -15,6 +15,9 @@ def test_rule_order_on_made_up_payloads(spark):
     payloads = [
         ("{bad", "malformed"),
         ("[1, 2]", "malformed"),
+        ('{"account_id": "A"} xyz', "malformed"),
+        ('{"account_id": "A"}}', "malformed"),
+        ('{"account_id": "A"}, {"account_id": "B"}', "malformed"),
         ('{"tx_count": 1}', "missing_account_id"),
         ('{"account_id": 12}', "missing_account_id"),
         ('{"account_id": "  "}', "missing_account_id"),

@@ -3,7 +3,15 @@ from collections import Counter
 from fractions import Fraction
 from pyspark.sql import functions as F
 
-from fraudscope.operators.sampling import exact_count, proportional_quotas, split_quotas
+from fraudscope.operators import cumulative
+from fraudscope.operators.features import account_behaviour, account_features
+from fraudscope.operators.sampling import (
+    exact_count,
+    label_exact_sample,
+    proportional_quotas,
+    split_quotas,
+    stratified_split,
+)
 from fraudscope.plans import features as jobs
 from fraudscope.schemas import HIGH_RISK_MCC
 from fraudscope.sources.tables import read_table
@@ -70,3 +78,23 @@ def test_exact_rank_with_many_copies(spark, monkeypatch):
     assert ranks == list(range(1000))
     relabelled, m = __import__("fraudscope.operators.sampling", fromlist=["x"]).label_exact_sample(df, 0.3)
     assert relabelled.where("is_fraud = 1").count() == m == 300
+
+
+def test_split_survives_repartitioned_input(spark, sf001):
+    def split(txns):
+        feats = account_features(account_behaviour(txns), read_table(spark, sf001, "accounts"))
+        return Counter((r["account_id"], r["split"]) for r in stratified_split(feats).select("account_id", "split").collect())
+
+    txns = read_table(spark, sf001, "txns")
+    assert split(txns) == split(txns.repartition(13))
+
+
+def test_draw_survives_repartitioned_copies(spark, monkeypatch):
+    monkeypatch.setattr(cumulative, "ROWS_PER_RANGE", 50)
+    # Made-up rows: one row repeated 600 times plus 400 distinct rows.
+    df = spark.createDataFrame([("same", 1)] * 600 + [(f"r{i}", i) for i in range(400)], "k string, v int")
+    draws = [
+        Counter(tuple(r) for r in label_exact_sample(df.repartition(n), 0.3)[0].select("k", "is_fraud").collect())
+        for n in (3, 7)
+    ]
+    assert draws[0] == draws[1]

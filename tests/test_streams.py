@@ -173,3 +173,24 @@ def test_folder_tables_are_streamed_whole(spark, sf0001, tmp_path):
         seen = []
         run_stream(table_stream(spark, folder, "score_log"), str(tmp_path / f"state{i}"), lambda df, _: seen.append(df.count()))
         assert sum(seen) == log.count()
+
+
+def test_redelivery_after_a_month_and_late_scores(spark, tmp_path):
+    # Made-up ids: 1 comes again in a later batch, whatever the time between.
+    log = str(tmp_path / "seen")
+    batches = [[(1, 0), (2, 5)], [(1, 30 * 86400), (3, 30 * 86400)]]
+    frames = [
+        spark.createDataFrame(b, "request_id long, s long").select("request_id", F.timestamp_seconds("s").alias("received_at"))
+        for b in batches
+    ]
+    marks = [{r["request_id"]: r["is_first"] for r in req.mark_first_in_batch(f, i, log).collect()} for i, f in enumerate(frames)]
+    assert marks == [{1: True, 2: True}, {1: False, 3: True}]
+
+    # A score logged hours before the newest one still counts; a repeated one does not.
+    seen = str(tmp_path / "scores")
+    scores = [[(1, 0.5), (1, 0.5), (2, 0.1)], [(2, 0.1), (3, 0.9), (4, None)]]
+    kept = [
+        sorted(r["score_id"] for r in sc.distinct_scores(spark.createDataFrame(b, "score_id long, risk_score double"), i, seen).collect())
+        for i, b in enumerate(scores)
+    ]
+    assert kept == [[1, 2], [3]]
