@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudscope.config import run_dir
 from fraudscope.llm.columns import ascii_lower, let
+from fraudscope.llm.written import written
 from fraudscope.sources.tables import read_table
 
 WINDOW = 10
@@ -28,13 +28,6 @@ def _document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text")).alias("key")
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    """The table written to the shared folder and read back, so that joins know its size."""
-    folder = run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def search_terms(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The two rarest words of each item window: ``item_id``, ``at`` (place in the item), ``term``."""
     terms = items.select("item_id", F.posexplode("item_words").alias("at", "term"))
@@ -63,7 +56,7 @@ def prepared_items(benchmark: DataFrame) -> DataFrame:
 def near_matches(docs: DataFrame, benchmark: DataFrame, slop: int = 3, window: int = WINDOW) -> DataFrame:
     """Documents where two rare words of an item stand in order, at most ``slop`` words off their distance in the item."""
     items = prepared_items(benchmark)
-    found = postings(docs, _saved(search_terms(docs, items, window), "search-terms"))
+    found = postings(docs, written(search_terms(docs, items, window), "search-terms"))
     order = Window.partitionBy("key", "item_id").orderBy("pos", "at")
     steps = found.select("*", F.lag("at").over(order).alias("at0"), F.lag("shift").over(order).alias("shift0"))
     near = steps.where((F.col("at") > F.col("at0")) & (F.abs(F.col("shift") - F.col("shift0")) <= slop))
@@ -79,8 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
     empty result, an empty benchmark no hits.
     """
     keep = keep or ["doc_id"]
-    items = _saved(prepared_items(benchmark), "benchmark-items")
-    terms = _saved(search_terms(docs, items, window), "search-terms")
+    items = written(prepared_items(benchmark), "benchmark-items")
+    terms = written(search_terms(docs, items, window), "search-terms")
     length = F.least(F.size("item_words"), F.lit(window))
     meeting = (
         postings(docs, terms).groupBy("key", "item_id", "shift").agg(F.min("at").alias("a"), F.max("at").alias("b"))
@@ -89,7 +82,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
         .groupBy("key")
         .agg(F.collect_list(F.struct("item", "shift", "item_words", length.alias("length"))).alias("places"))
     )
-    places = _saved(meeting, "meeting-points")
+    places = written(meeting, "meeting-points")
 
     def occurrences(words: Column) -> Column:
         def at_place(p: Column) -> Column:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.config import run_dir
+from fraudscope.llm.written import written
 from fraudscope.sources.tables import read_table
 
 SLOTS, ROWS = 100, 4
@@ -94,12 +94,6 @@ def _key():
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text")).alias("key")
 
 
-def _saved(df: DataFrame, name: str) -> DataFrame:
-    folder = run_dir(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def sketches(docs: DataFrame, length: int, slots: int = SLOTS, rows: int = ROWS) -> DataFrame:
     """Set size, identity of the set and band hashes of each document."""
 
@@ -146,7 +140,7 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps that hang the larger, then the smaller neighbours of each
     node on its smallest neighbour, until every group is a star.
     """
-    edges = _saved(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
+    edges = written(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct(), "links")
     state = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -154,7 +148,7 @@ def components(links: DataFrame) -> DataFrame:
         larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v").distinct()
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
         smaller = larger.join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest.select("u", F.col("m").alias("v")))
-        edges = _saved(smaller.where("u != v").distinct(), "links")
+        edges = written(smaller.where("u != v").distinct(), "links")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
@@ -171,11 +165,11 @@ def group_near_copies(docs: DataFrame, length: int = SHINGLE, percent: int = SIM
     smallest id are all kept; an empty table gives an empty result.
     """
     kind = docs.schema["doc_id"].dataType
-    documents = _saved(sketches(docs, length), "sketches")
+    documents = written(sketches(docs, length), "sketches")
     nodes = documents.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     members = nodes.select("node", "n", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = _saved(members.join(sizes, "bucket"), "buckets")
+    members = written(members.join(sizes, "bucket"), "buckets")
     central = members.groupBy("node").agg(F.sum("size").alias("central"))
     ranked = members.join(central, "node")
     leaders = ranked.groupBy("bucket").agg(F.max(F.struct("central", "node", "n")).alias("lead"))
@@ -193,12 +187,12 @@ def group_near_copies(docs: DataFrame, length: int = SHINGLE, percent: int = SIM
 
     wanted = nodes.select("node", "key").join(central, "node", "left_semi")
     texts = docs.select(F.to_json(_key()).alias("key"), F.coalesce("text", F.lit("")).alias("text")).join(wanted, "key")
-    sets = _saved(texts.select("node", "text").mapInPandas(sets_of, "node binary, shingles binary").dropDuplicates(["node"]), "shingle-sets")
-    links = _saved(similar(first, sets, percent), "first-links")
+    sets = written(texts.select("node", "text").mapInPandas(sets_of, "node binary, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+    links = written(similar(first, sets, percent), "first-links")
     roots = components(links)
     placed = members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
     open_buckets = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket")
-    rest = _saved(placed.join(open_buckets, "bucket"), "open-buckets")
+    rest = written(placed.join(open_buckets, "bucket"), "open-buckets")
     a, b = (rest.select("bucket", F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("root").alias(f"root_{s}")) for s in "ab")
     second = a.join(b, "bucket").where((F.col("root_a") < F.col("root_b")) & fits).select("a", "b").distinct()
     roots = components(links.union(similar(second, sets, percent)))
@@ -216,7 +210,7 @@ def keep_one_of_each_group(docs: DataFrame, length: int = SHINGLE, percent: int
     """The documents without all but the first of each group; repeated rows with words stay once."""
     rows = group_near_copies(docs, length, percent).where("n_shingles > 0")
     decided = rows.groupBy("key").agg(F.min("first_key").alias("first_key"), F.count("*").alias("n"))
-    decided = _saved(decided.where("key != first_key or n > 1"), "copies")
+    decided = written(decided.where("key != first_key or n > 1"), "copies")
     keyed = docs.withColumn("__key", F.to_json(_key()))
     dropped = decided.select(F.col("key").alias("__key"))
     repeated = decided.where("key = first_key").select(F.col("key").alias("__key"))

@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.config import run_dir
 from fraudscope.llm.columns import SPACES, let, space_separated_words
+from fraudscope.llm.written import written
 from fraudscope.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -96,29 +96,33 @@ def _with_factor(estimates: DataFrame, size: int) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame, names: list[str], floors: list[float], steps: int = STEPS) -> DataFrame:
-    """Centre and scatter of the most central rows of each ``stratum``."""
+    """Centre and scatter of the most central rows of each ``stratum``.
+
+    Each step's estimates are written, one row per stratum, so that the next step
+    can join them without shuffling the rows while they are small.
+    """
     size = len(names)
     pairs = [(i, j) for i in range(size) for j in range(i + 1)]
     median = rows.groupBy("stratum").agg(*[F.percentile_approx(n, 0.5, 1000).alias(f"m_{i}") for i, n in enumerate(names)])
-    spread = rows.join(median, "stratum").groupBy("stratum").agg(
+    spread = rows.join(written(median, "medians"), "stratum").groupBy("stratum").agg(
         *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(size)],
         *[F.percentile_approx(F.abs(F.col(n) - F.col(f"m_{i}")), 0.5, 1000).alias(f"d_{i}") for i, n in enumerate(names)],
     )
     start = [
         ((F.col(f"d_{i}") * 1.4826) ** 2 + floors[i] if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i, j in pairs
     ]
-    estimates = _with_factor(spread.select("stratum", *[f"m_{i}" for i in range(size)], *start), size)
+    estimates = written(_with_factor(spread.select("stratum", *[f"m_{i}" for i in range(size)], *start), size), "estimates")
     for _ in range(steps):
         far = rows.join(estimates, "stratum").select("stratum", *names, _distance(names).alias("d"))
         limit = far.groupBy("stratum").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
-        core = far.join(limit, "stratum").where(F.col("d") <= F.col("limit"))
+        core = far.join(written(limit, "limits"), "stratum").where(F.col("d") <= F.col("limit"))
         moments = core.groupBy("stratum").agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"v_{i}_{j}") for i, j in pairs],
         )
         # The nearest three quarters of a normal sample in four dimensions have 0.6 of its variance.
         scatter = [(F.col(f"v_{i}_{j}") / 0.6 + (floors[i] if i == j else 0.0)).alias(f"c_{i}_{j}") for i, j in pairs]
-        estimates = _with_factor(moments.select("stratum", *[f"m_{i}" for i in range(size)], *scatter), size)
+        estimates = written(_with_factor(moments.select("stratum", *[f"m_{i}" for i in range(size)], *scatter), size), "estimates")
     return estimates
 
 
@@ -132,16 +136,13 @@ def judge_quality(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     like any other. Repeated rows are judged each; an empty table gives an empty
     result.
     """
-    spark = docs.sparkSession
     keep = keep or ["doc_id"]
     kept = [F.col(f"`{c}`").alias(f"k_{i}") for i, c in enumerate(keep)]
     stats = text_statistics(docs.select(*kept, "text", F.col("lang").alias("__lang"), F.col("source").alias("__source")),
                             [*[f"k_{i}" for i in range(len(keep))], "__lang", "__source"])
-    folder = run_dir(spark, "text-statistics")
-    stats.write.parquet(folder)
     words = F.greatest(F.col("n_words"), F.lit(1)).cast("double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = spark.read.parquet(folder).select(
+    rows = written(stats, "text-statistics").select(
         "*",
         failed.alias("base_failed"),
         F.log(F.greatest(F.col("word_chars"), F.lit(1)) / words).alias("z_word"),
@@ -165,7 +166,7 @@ def judge_quality(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
         )
     )
     match = F.col("__lang").eqNullSafe(F.col("s_lang")) & F.col("__source").eqNullSafe(F.col("s_source"))
-    placed = rows.join(strata, match, "left")
+    placed = rows.join(written(strata, "strata"), match, "left")
     estimates = robust_estimates(placed.where(~F.col("base_failed")).select("stratum", *STATS), STATS, list(FLOORS.values()))
     verdict = ~F.col("base_failed") & (F.coalesce(_distance(STATS), F.lit(0.0)) <= MAX_DISTANCE)
     return placed.join(estimates, "stratum", "left").select(
