@@ -33,18 +33,86 @@ BOILERPLATE = re.compile(
     r"|side-?bar|menu|nav\w*|breadcrumbs?|footer|site-header|masthead|related|share|sharing|social|newsletter|subscribe|signup|login)(?:$|[\s_-])",
     re.I,
 )
+# Says what a container has or lacks, not what it is.
+TRAIT = re.compile(r"(?<![^\s])(?:has|have|no|with|without)[_-]\S*", re.I)
+# Why a container counts as boilerplate: for being a form, for its name, or for its tag.
+FORM, NAMED, TAGGED = 1, 2, 3
+# Characters from which a line is taken for a sentence, not for a label or a title.
+SENTENCE = 80
+
+
+def lift_marks(parents: list[int], tags: list[str], marks: list[int], lines: list[tuple[int, str]]) -> list[bool]:
+    """Whether each container is boilerplate, once the marks of those around the page's text are lifted.
+
+    From the outermost marked containers inwards, a mark is lifted if the container
+    holds an article longer than all text outside marks, or most of the page's text.
+    Comments, notices and menus can be longer than a short article: once an article
+    has text outside marks, nothing beside it is lifted, and with sentences outside
+    only a form is lifted for its length.
+    """
+    held, bare, article = ([0] * len(tags) for _ in range(3))
+    fixed, in_article, in_main = ([False] * len(tags) for _ in range(3))
+    for i, up in enumerate(parents):
+        fixed[i] = marks[i] == TAGGED or (up >= 0 and fixed[up])
+        in_article[i] = tags[i] == "article" or (up >= 0 and in_article[up])
+        in_main[i] = tags[i] in ("article", "main") or (up >= 0 and in_main[up])
+    for i, line in lines:
+        if i >= 0:
+            held[i] += len(line)
+            bare[i] += 0 if fixed[i] else len(line)
+    total = sum(len(line) for i, line in lines if i < 0 or not fixed[i])
+    for i in range(len(tags) - 1, -1, -1):
+        if tags[i] in ("article", "main"):
+            article[i] = held[i]
+        if (up := parents[i]) >= 0:
+            held[up] += held[i]
+            bare[up] += bare[i]
+            article[up] = max(article[up], article[i])
+    while True:
+        dropped: list[bool] = []
+        for i, up in enumerate(parents):
+            dropped.append(marks[i] > 0 or (up >= 0 and dropped[up]))
+        outside = [(i, len(line)) for i, line in lines if i < 0 or not dropped[i]]
+        length = sum(n for _, n in outside)
+        sentences = any(n >= SENTENCE for _, n in outside)
+        has_article = any(i >= 0 and in_article[i] for i, _ in outside)
+        has_main = any(i >= 0 and in_main[i] for i, _ in outside)
+        lifted = [
+            i
+            for i, up in enumerate(parents)
+            if marks[i]
+            and not (up >= 0 and dropped[up])
+            and (
+                (article[i] > length and not has_article)
+                or (
+                    marks[i] != TAGGED
+                    and 2 * bare[i] > total
+                    and (in_main[i] or not has_main)
+                    and (marks[i] == FORM or not sentences)
+                )
+            )
+        ]
+        if not lifted:
+            return dropped
+        for i in lifted:
+            marks[i] = 0
 
 
 def article_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """Text blocks outside boilerplate, in page order, each with the path of its containers."""
-    blocks, text = [], []
-    stack: list[tuple[str, str, bool]] = []  # tag, generalised name, dropped
+    text: list[str] = []
+    lines: list[tuple[int, str]] = []  # number of the container, text
+    parents: list[int] = []
+    tags: list[str] = []
+    paths: list[tuple[str, ...]] = []  # generalised names
+    marks: list[int] = []
+    stack: list[int] = []
 
     def close_block() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if line and not (stack and stack[-1][2]):
-            blocks.append((tuple(s[1] for s in stack), line))
+        if line:
+            lines.append((stack[-1] if stack else -1, line))
 
     at = 0
     while at < len(page):
@@ -70,22 +138,28 @@ def article_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             continue
         if closing:
             for i in range(len(stack) - 1, -1, -1):
-                if stack[i][0] == tag:
+                if tags[stack[i]] == tag:
                     del stack[i:]
                     break
             continue
         names = {k.lower(): a or b or c for k, a, b, c in NAME.findall(rest or "")}
-        inside = {s[0] for s in stack}
-        dropped = (
-            bool(stack and stack[-1][2])
-            or tag in DROPPED
-            or (tag == "header" and not inside & {"article", "main"})
-            or (tag not in ("html", "body", "article", "main") and any(BOILERPLATE.search(v) for v in names.values()))
-        )
+        mark = 0
+        if tag in DROPPED:
+            mark = FORM if tag == "form" else TAGGED
+        elif tag == "header" and not any(tags[i] in ("article", "main") for i in stack):
+            mark = TAGGED
+        if mark in (0, FORM) and tag not in ("html", "body", "article", "main"):
+            if any(BOILERPLATE.search(TRAIT.sub("", v)) for v in names.values()):
+                mark = NAMED
         label = ".".join([tag, *sorted(re.sub(r"\d+", "0", names.get("class", "")).split())])
-        stack.append((tag, label, dropped))
+        parents.append(stack[-1] if stack else -1)
+        paths.append((*(paths[stack[-1]] if stack else ()), label))
+        tags.append(tag)
+        marks.append(mark)
+        stack.append(len(tags) - 1)
     close_block()
-    return blocks
+    dropped = lift_marks(parents, tags, marks, lines)
+    return [(paths[i] if i >= 0 else (), line) for i, line in lines if i < 0 or not dropped[i]]
 
 
 def best_path(blocks: list[tuple[tuple[str, ...], str]]) -> str:

@@ -180,6 +180,28 @@ def test_page_text(spark):
     assert got == {1: "A & B\none two bold\na < b", 2: ""}
 
 
+def test_page_text_inside_marked_wrappers():
+    # Made-up pages.
+    said = "A sentence of the article that is long enough to be told from a label or from a title. "
+    body = f"<h1>Title</h1><p>{said * 3}</p>"
+    whole = "Title\n" + (said * 3).strip()
+    rest = "<nav>menu</nav><div class='related'><article>other</article></div><section id=comments><article>reply</article></section>"
+    read = lambda page: html_text.text_at(html_text.article_blocks(f"<html><head><title>t</title></head><body>{page}</body></html>"), "")
+    for opening, closing in (
+        ("<div class='site has-sidebar'>", "</div>"),
+        ("<div class='content-sidebar-wrap'>", "</div>"),
+        ("<form action='/'>", "</form>"),
+        ("<form id=f><div class='nav-open share'>", "</div></form>"),
+    ):
+        assert read(f"{opening}<article>{body}</article>{rest}{closing}") == whole
+        assert read(f"{opening}<div class=post>{body}</div><nav>{'menu ' * 200}</nav>{closing}<footer>f</footer>") == whole
+    assert read(f"<article>{body}</article><div class=comments>{'<p>' + said * 9}</div>") == whole
+    assert read(f"<article>{body}<section class=comments><article>{said * 9}</article></section></article>") == whole
+    assert read(f"<div class=ad>{said}</div><article><p>Short.</article>") == "Short."
+    assert read(f"<article><h1>Title</h1><div class=share-wrap><p>{said * 3}</div></article>") == whole
+    assert read("<nav>menu</nav><footer>f</footer>") == ""
+
+
 def test_license_notices(spark, empty):
     text = "word " * 30 + "Released under the MIT License. " + "other " * 9 + "Licensed under CC BY-NC 4.0."
     rows = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
