@@ -39,6 +39,14 @@ TRAIT = re.compile(r"(?<![^\s])(?:has|have|no|with|without)[_-]\S*", re.I)
 FORM, NAMED, TAGGED = 1, 2, 3
 # Characters from which a line is taken for a sentence, not for a label or a title.
 SENTENCE = 80
+# Elements whose text belongs to the article even if it is short.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p pre".split())
+# Containers that can be the place of an article without an article or main element.
+PLACES = frozenset("html body div section form".split())
+NEARLY_ALL = 0.9
+
+# A text block: the path of its containers, its text, and whether it is a heading, a paragraph or a sentence.
+Block = tuple[tuple[str, ...], str, bool]
 
 
 def lift_marks(parents: list[int], tags: list[str], marks: list[int], lines: list[tuple[int, str]]) -> list[bool]:
@@ -47,8 +55,8 @@ def lift_marks(parents: list[int], tags: list[str], marks: list[int], lines: lis
     From the outermost marked containers inwards, a mark is lifted if the container
     holds an article longer than all text outside marks, or most of the page's text.
     Comments, notices and menus can be longer than a short article: once an article
-    has text outside marks, nothing beside it is lifted, and with sentences outside
-    only a form is lifted for its length.
+    has text outside marks, nothing beside it is lifted, and for its length a named
+    container is lifted only if there are no more than a few labels outside.
     """
     held, bare, article = ([0] * len(tags) for _ in range(3))
     fixed, in_article, in_main = ([False] * len(tags) for _ in range(3))
@@ -88,7 +96,7 @@ def lift_marks(parents: list[int], tags: list[str], marks: list[int], lines: lis
                     marks[i] != TAGGED
                     and 2 * bare[i] > total
                     and (in_main[i] or not has_main)
-                    and (marks[i] == FORM or not sentences)
+                    and (marks[i] == FORM or (not sentences and bare[i] > 9 * length))
                 )
             )
         ]
@@ -98,10 +106,12 @@ def lift_marks(parents: list[int], tags: list[str], marks: list[int], lines: lis
             marks[i] = 0
 
 
-def article_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """Text blocks outside boilerplate, in page order, each with the path of its containers."""
+def article_blocks(page: str) -> list[Block]:
+    """Text blocks outside boilerplate, in page order."""
     text: list[str] = []
     lines: list[tuple[int, str]] = []  # number of the container, text
+    prose: list[bool] = []
+    block = ""
     parents: list[int] = []
     tags: list[str] = []
     paths: list[tuple[str, ...]] = []  # generalised names
@@ -113,6 +123,7 @@ def article_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         text.clear()
         if line:
             lines.append((stack[-1] if stack else -1, line))
+            prose.append(block in PROSE or len(line) >= SENTENCE)
 
     at = 0
     while at < len(page):
@@ -134,6 +145,7 @@ def article_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         if tag not in BLOCKS:
             continue
         close_block()
+        block = "" if closing else tag
         if tag not in CONTAINERS:
             continue
         if closing:
@@ -159,33 +171,56 @@ def article_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         stack.append(len(tags) - 1)
     close_block()
     dropped = lift_marks(parents, tags, marks, lines)
-    return [(paths[i] if i >= 0 else (), line) for i, line in lines if i < 0 or not dropped[i]]
+    return [(paths[i] if i >= 0 else (), line, p) for (i, line), p in zip(lines, prose) if i < 0 or not dropped[i]]
+
+
+def is_article(path: tuple[str, ...]) -> bool:
+    return bool(path) and path[-1].split(".")[0] in ("article", "main")
 
 
-def best_path(blocks: list[tuple[tuple[str, ...], str]]) -> str:
-    """The container with the highest score: text it holds, more for articles and for depth."""
+def best_path(blocks: list[Block]) -> str:
+    """The article or main element with most of the text, else the innermost container that leaves nothing of it out.
+
+    Without such an element, the way leads from the page down to a child as long as
+    it holds nearly all text, and only short labels stand beside it.
+    """
     held: dict[tuple[str, ...], int] = defaultdict(int)
-    for path, line in blocks:
-        for depth in range(1, len(path) + 1):
+    prose: dict[tuple[str, ...], int] = defaultdict(int)
+    for path, line, told in blocks:
+        for depth in range(len(path) + 1):
             held[path[:depth]] += len(line)
-    total = sum(len(line) for _, line in blocks)
-
-    def score(path: tuple[str, ...]) -> tuple[float, int]:
-        share = held[path] / total
-        return (share >= 0.5) + share * (path[-1].split(".")[0] in ("article", "main")), len(path)
+            prose[path[:depth]] += told
+    articles = [p for p in held if is_article(p) and 2 * held[p] >= held[()]]
+    if articles:
+        return ">".join(max(articles, key=lambda p: (held[p], len(p))))
+    place: tuple[str, ...] = ()
+    while True:
+        inner = [
+            p
+            for p in held
+            if len(p) == len(place) + 1
+            and p[:-1] == place
+            and p[-1].split(".")[0] in PLACES
+            and held[p] >= NEARLY_ALL * held[place]
+            and prose[p] == prose[place]
+        ]
+        if not inner:
+            return ">".join(place)
+        place = inner[0]
 
-    return ">".join(max(held, key=score)) if held else ""
 
+def text_at(blocks: list[Block], path: str) -> str:
+    """Blocks below ``path``, one per line; below the page's own place if there are none.
 
-def text_at(blocks: list[tuple[tuple[str, ...], str]], path: str) -> str:
-    """Blocks below ``path``, one per line; below the page's best container if there are none."""
-    found: list[str] = []
-    for place in (path, None):
-        wanted = tuple((best_path(blocks) if place is None else place).split(">"))
-        found = [line for at, line in blocks if at[: len(wanted)] == wanted]
-        if found:
-            break
-    return "\n".join(found or [line for _, line in blocks])
+    A path that ends at no article or main element may leave out a title or lead
+    that this page has beside it; then the page's own, wider place counts.
+    """
+    own = tuple(filter(None, best_path(blocks).split(">")))
+    wanted = tuple(filter(None, path.split(">")))
+    if not wanted or (not is_article(wanted) and wanted[: len(own)] == own):
+        wanted = own
+    found = [line for at, line, _ in blocks if at[: len(wanted)] == wanted]
+    return "\n".join(found or [line for at, line, _ in blocks if at[: len(own)] == own])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -202,6 +202,26 @@ def test_page_text_inside_marked_wrappers():
     assert read("<nav>menu</nav><footer>f</footer>") == ""
 
 
+def test_page_text_without_article_elements(spark):
+    # Made-up pages.
+    said = "A sentence of the article that is long enough to be told from a label or from a title."
+    title, lead = "<h1>Title</h1><p>Lead</p>", "Title\nLead\n"
+    bodies = [
+        (f"<div class=body><p>{said * 9}</p></div>", said * 9),
+        (f"<p>{said}</p><table><tr><td>{said * 9}</table>", f"{said}\n{said * 9}"),
+        (f"<p>{said}</p><blockquote>{said * 9}</blockquote>", f"{said}\n{said * 9}"),
+        (f"<ul><li>{said * 9}</li><li>short</li></ul>", f"{said * 9}\nshort"),
+    ]
+    pages = [f"<body><div>Skip</div><div class=post>{title}{body}</div></body>" for body, _ in bodies]
+    untitled = f"<body><div>Skip</div><div class=post>{bodies[0][0]}</div></body>"
+    # Most pages of the second host have no title beside the body.
+    rows = [(i, f"http://h{i}.example/", p) for i, p in enumerate(pages)]
+    rows += [(10 + i, "http://other.example/", p) for i, p in enumerate([untitled] * 3 + [pages[0]])]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(4)] == [lead + text for _, text in bodies]
+    assert [got[i] for i in range(10, 14)] == [said * 9] * 3 + [lead + said * 9]
+
+
 def test_license_notices(spark, empty):
     text = "word " * 30 + "Released under the MIT License. " + "other " * 9 + "Licensed under CC BY-NC 4.0."
     rows = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
