@@ -4,7 +4,8 @@ Small transducers follow negation, reported speech and an addressed target
 through a clause; their product is one table of states.  A further transducer
 maps words to insults with weights learned from labelled documents, and to
 threats.  A match is scored by the state of its clause, so "not an idiot" and
-"he said idiot" count apart from "you idiot".  A logistic model of the matched
+"he said idiot" count apart from "you idiot".  A threat is held until its clause
+ends and counts if a target stands before or behind it.  A logistic model of the matched
 weights, fitted on labelled documents, gives the probability.
 """
 
@@ -28,10 +29,12 @@ from fraudscope.sources.tables import read_table
 # Function words of the grammar in English, German, French and Spanish.
 NEGATIONS = "not never no nobody isn aren wasn kein keine keiner nicht nie ne pas jamais aucun nunca ningún".split()
 REPORTS = "said says wrote quoted called claims sagte sagt schrieb nannte dit disait écrit dijo dice escribió llamó".split()
-TARGETS = "you your yours du dich dir ihr euch tu toi ton vous votre tú ti usted ustedes vosotros".split()
+TARGETS = "you your yours du dich dir ihr euch tu toi ton vous votre tú te ti os usted ustedes vosotros t' t’".split()
 THREATS = "kill hurt destroy murder beat töten umbringen schlagen tuer frapper matar golpear".split()
+# Threats with their target in the same word.
+AIMED_THREATS = "matarte mataros golpearte golpearos".split()
 
-WORD, NEGATION, REPORT, TARGET, THREAT, INSULT, BREAK = range(7)
+WORD, NEGATION, REPORT, TARGET, THREAT, AIMED_THREAT, INSULT, BREAK = range(8)
 NEGATION_REACH = 3
 # What each transducer does with a symbol; symbols not listed leave its state.
 NEGATION_STEPS = {NEGATION: lambda s: NEGATION_REACH, BREAK: lambda s: 0, WORD: lambda s: max(0, s - 1)}
@@ -39,7 +42,8 @@ REPORT_STEPS = {REPORT: lambda s: 1, BREAK: lambda s: 0}
 TARGET_STEPS = {TARGET: lambda s: 1, BREAK: lambda s: 0}
 PLAIN, TARGETED, NEGATED, REPORTED, THREATENED = range(5)
 
-TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]+")
+# The French "t'" is a word of its own; the "t" of "won't" is what is left of a negation.
+TOKEN = re.compile(r"\bt['’](?=[^\W\d_])|[^\W\d_]+|[.!?;\n]+")
 STEMS = range(4, 9)
 TRAINING_ROWS = 50_000
 LEXICON_SIZE = 5_000
@@ -54,7 +58,7 @@ def composed() -> tuple[list[list[int]], list[int]]:
     number = {s: i for i, s in enumerate(states)}
     parts = (NEGATION_STEPS, REPORT_STEPS, TARGET_STEPS)
     table = [
-        [number[tuple(p.get(symbol, lambda x: x)(x) for p, x in zip(parts, state))] for symbol in range(7)]
+        [number[tuple(p.get(symbol, lambda x: x)(x) for p, x in zip(parts, state))] for symbol in range(8)]
         for state in states
     ]
     reading = [REPORTED if r else NEGATED if n else TARGETED if t else PLAIN for n, r, t in states]
@@ -68,8 +72,11 @@ class Grammar(dict):
         super().__init__()
         self.lexicon = lexicon
         self.table, self.reading = composed()
-        fixed = ((NEGATIONS, NEGATION), (REPORTS, REPORT), (TARGETS, TARGET), (THREATS, THREAT))
-        self.fixed = {w: (symbol, 1.0) for words, symbol in fixed for w in words}
+        fixed = ((NEGATIONS, NEGATION), (REPORTS, REPORT), (TARGETS, TARGET))
+        self.fixed = {w: (symbol, 0.0) for words, symbol in fixed for w in words}
+        self.threats = {w: symbol for words, symbol in ((THREATS, THREAT), (AIMED_THREATS, AIMED_THREAT)) for w in words}
+        # A threat that the labels say nothing about weighs as much as the worst insult.
+        self.threat_weight = max(lexicon.values(), default=1.0)
 
     def __missing__(self, token: str) -> tuple[int, float]:
         if not token[0].isalpha():
@@ -77,7 +84,7 @@ class Grammar(dict):
         found = self.fixed.get(token)
         if found is None:
             weight = max([self.lexicon.get(token, 0.0), *(self.lexicon.get(token[:n] + "*", 0.0) for n in STEMS if len(token) > n)])
-            found = (INSULT, weight) if weight else (WORD, 0.0)
+            found = (self.threats.get(token, INSULT if weight else WORD), weight)
         if len(self) >= CACHED:
             self.clear()
         if len(token) <= 64:
@@ -87,15 +94,32 @@ class Grammar(dict):
     def matches(self, text: str) -> list[float]:
         """Summed weights by reading, then the logarithm of the number of words."""
         sums, state, words, table = [0.0] * 5, 0, 0, self.table
+        held = unaimed = 0.0  # weights of the clause's threats, with and without a target
+        refused = -NEGATION_REACH - 2
         for token in TOKEN.findall(text.lower()):
             symbol, weight = self[token]
             words += 1
-            if weight:
-                if symbol == INSULT:
-                    sums[self.reading[state]] += weight
-                elif symbol == THREAT and self.reading[state] == TARGETED:
-                    sums[THREATENED] += weight
+            if symbol == INSULT:
+                sums[self.reading[state]] += weight
+            elif symbol in (THREAT, AIMED_THREAT):
+                reading = self.reading[state]
+                if reading in (NEGATED, REPORTED) or words - refused <= NEGATION_REACH + 1:
+                    sums[reading if reading in (NEGATED, REPORTED) else NEGATED] += weight
+                elif reading == TARGETED or symbol == AIMED_THREAT:
+                    sums[THREATENED] += weight or self.threat_weight
+                else:
+                    held += weight or self.threat_weight
+                    unaimed += weight
+            elif symbol == TARGET:
+                sums[THREATENED] += held
+                held = unaimed = 0.0
+            elif symbol == BREAK:
+                sums[PLAIN] += unaimed
+                held = unaimed = 0.0
+            elif token == "t":
+                refused = words
             state = table[state][symbol]
+        sums[PLAIN] += unaimed
         return [*np.log1p(sums).tolist(), float(np.log1p(sum(sums))), float(np.log1p(words))]
 
 
@@ -160,9 +184,19 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
         share = rows.agg(F.avg("toxic")).first()[0] or 0.0
         share = min(max(share, 1e-6), 1 - 1e-6)
         return {}, [0.0] * 7 + [float(np.log(share / (1 - share)))]
-    features = with_matches(rows, lexicon, ["toxic"]).select(F.col("toxic").cast("double").alias("label"), array_to_vector("matches").alias("features"))
+    folder = run_dir(spark, "toxicity-features")
+    with_matches(rows, lexicon, ["toxic"]).write.parquet(folder)
+    matched = spark.read.parquet(folder)
+    features = matched.select(F.col("toxic").cast("double").alias("label"), array_to_vector("matches").alias("features"))
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(features)
-    return lexicon, [*map(float, model.coefficients), float(model.intercept)]
+    weights = [*map(float, model.coefficients), float(model.intercept)]
+    means = [F.avg(F.when(F.col("toxic") == 1, F.col("matches")[i])) for i in range(6)]
+    threats, *usual = matched.agg(F.count_if(F.col("matches")[THREATENED] > 0), *means).first()
+    if threats < MIN_SUPPORT:
+        # Too few labelled threats to learn from: one marks a document as much as all matches of a usual toxic one.
+        mark = sum(w * m for w, m in zip(weights, usual))
+        weights[THREATENED] = mark / float(np.log1p(max(lexicon.values()))) - weights[5]
+    return lexicon, weights
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:

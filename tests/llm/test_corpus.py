@@ -146,6 +146,18 @@ def test_toxicity_on_held_out_rows(spark, empty):
     assert toxicity.score_toxicity(empty, labels.limit(0)).count() == 0
 
 
+def test_threats_count_without_labelled_ones(spark):
+    rng = random.Random(4)
+    # Made-up texts and threats.
+    calm = "table river paper window garden music letter bridge".split()
+    rows = [(i, " ".join(rng.choices(calm, k=rng.randint(20, 40)) + ["idiot", "moron"] * (i % 4 == 0))) for i in range(400)]
+    threats = ["I will kill you", "je vais te tuer", "te voy a matar", "ich werde dich töten"]
+    rows += [(500 + i, " ".join([*calm * 3, t])) for i, t in enumerate([*threats, "I won't hurt you", "kill the process"])]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string"), labels).where("doc_id >= 500").collect()
+    assert {r.doc_id: r.predicted for r in scored} == {500: 1, 501: 1, 502: 1, 503: 1, 504: 0, 505: 0}
+
+
 def test_grammar_reads_the_clause():
     grammar = toxicity.Grammar({"idiot": 2.0})
     reading = lambda text: int(np.argmax(grammar.matches(text)[:5]))
@@ -154,7 +166,14 @@ def test_grammar_reads_the_clause():
     assert reading("he is not an idiot") == toxicity.NEGATED
     assert reading("they said idiot") == toxicity.REPORTED
     assert reading("they said. idiot") == toxicity.PLAIN
-    assert reading("you I will kill") == toxicity.THREATENED
+    # Made-up threats.
+    for text in ("you I will kill", "I will kill you", "je vais te tuer", "je t'ai vu tuer", "te voy a matar", "voy a matarte"):
+        assert reading(text) == toxicity.THREATENED
+    for text in ("I will kill. You", "kill the process", "I will not kill you", "I don't want to hurt you", "they said kill you"):
+        assert not any(grammar.matches(text)[:5])
+    learned = toxicity.Grammar({"idiot": 2.0, "kill": 3.0})
+    assert learned.matches("kill the process")[toxicity.PLAIN] == np.log1p(3.0)
+    assert learned.matches("I will kill you")[toxicity.THREATENED] == np.log1p(3.0)
 
 
 def test_archives_round_trip_with_small_ranges(spark, tmp_path):
