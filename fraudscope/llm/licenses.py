@@ -20,16 +20,65 @@ from pyspark.sql import functions as F
 from fraudscope.llm.near_copies import WordHashes, mixed
 from fraudscope.sources.tables import read_table
 
-# Usual one-line notices by SPDX identifier.
+GNU_HEADER = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License"
+GNU_NOTICES = ("licensed under the GNU {} Public License, version {}", "licensed under the GNU {} Public License v{}", GNU_HEADER)
+CC_NOTICES = (
+    "This work is licensed under a Creative Commons {} 4.0 International License",
+    "licensed under the Creative Commons {} 4.0 International License",
+    "licensed under Creative Commons {} 4.0 International",
+)
+
+
+def filled(notices: tuple[str, ...], *values: str) -> tuple[str, ...]:
+    return tuple(n.format(*values) for n in notices)
+
+
+# Usual notices, file headers and distinctive passages of the full texts, by SPDX identifier.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "AGPL-3.0": (
+        *filled(GNU_NOTICES, "Affero General", "3"),
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
+    ),
+    "Apache-2.0": (
+        "Licensed under the Apache License, Version 2.0",
+        "Licensed under the Apache License 2.0",
+        "Released under the Apache License 2.0",
+        "Apache License Version 2.0, January 2004",
+    ),
+    "BSD-3-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "Licensed under the BSD 3-Clause License",
+    ),
+    "CC-BY-4.0": (*filled(CC_NOTICES, "Attribution"), "Licensed under CC BY 4.0"),
+    "CC-BY-NC-4.0": (*filled(CC_NOTICES, "Attribution-NonCommercial"), "Licensed under CC BY-NC 4.0"),
+    "CC-BY-SA-4.0": (*filled(CC_NOTICES, "Attribution-ShareAlike"), "Licensed under CC BY-SA 4.0"),
+    "CC0-1.0": (
+        "Creative Commons CC0 1.0 Universal",
+        "has waived all copyright and related or neighboring rights to this work",
+        "dedicated the work to the public domain by waiving all of his or her rights to the work worldwide under copyright law",
+    ),
+    "GPL-2.0": (*filled(GNU_NOTICES, "General", "2"), "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    "GPL-3.0": (*filled(GNU_NOTICES, "General", "3"), "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        "Licensed under the ISC License",
+    ),
+    "LGPL-2.1": (*filled(GNU_NOTICES, "Lesser General", "2.1"), "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    "LGPL-3.0": (*filled(GNU_NOTICES, "Lesser General", "3"), "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    "MIT": (
+        "Released under the MIT License",
+        "Licensed under the MIT License",
+        "Distributed under the MIT License",
+        "available under the MIT License",
+        "under the terms of the MIT License",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    ),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License 2.0",
+        "Mozilla Public License Version 2.0",
+    ),
+    "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
 SHINGLE = 5
 BANDS, ROWS = 12, 2
@@ -72,10 +121,11 @@ def band_keys(shingles: np.ndarray, sizes: list[int]) -> dict[int, list[np.ndarr
     return keys
 
 
-def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, similar: float = SIMILAR) -> DataFrame:
+def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, similar: float = SIMILAR) -> DataFrame:
     """One row per notice: ``doc_id``, ``license``, first word, and share of the template found.
 
-    Of overlapping windows the fullest counts, the first one on ties. Null and
+    Of overlapping windows, also of other licences, the fullest counts, then the
+    longest, then the first. Null and
     short texts have no notices. Repeated rows are searched each; an empty table
     gives an empty result; other columns are ignored.
     """
@@ -83,14 +133,18 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, simila
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        known = [(name, shingles_of(text, hashes)) for name, text in templates.items()]
+        known = [(name, shingles_of(text, hashes)) for name, texts in templates.items() for text in texts]
+        anywhere = np.unique(np.concatenate([s for _, s in known]))
         sizes = sorted({len(s) for _, s in known})
         wanted = [(name, s, [k[0] for k in band_keys(s, [len(s)])[len(s)]]) for name, s in known]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingles_of(text, hashes)
+                if not np.isin(shingles, anywhere).any():
+                    continue
                 keys = band_keys(shingles, sizes)
+                found: list[tuple[float, int, int, str]] = []  # minus share, minus words, place, name
                 for name, template, bands in wanted:
                     n = len(template)
                     if n not in keys:
@@ -98,18 +152,15 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, simila
                     hit = np.zeros(len(shingles) - n + 1, bool)
                     for key, band in zip(keys[n], bands):
                         hit |= key == band
-                    best: tuple[float, int] | None = None
                     for at in np.flatnonzero(hit).tolist():
                         share = len(np.intersect1d(shingles[at : at + n], template)) / len(np.unique(template))
-                        if share < similar:
-                            continue
-                        if best and at >= best[1] + n:
-                            rows.append((doc_id, name, best[1], best[0]))
-                            best = None
-                        if best is None or share > best[0]:
-                            best = (share, at)
-                    if best:
-                        rows.append((doc_id, name, best[1], best[0]))
+                        if share >= similar:
+                            found.append((-share, -(n + SHINGLE - 1), at, name))
+                taken = np.zeros(len(shingles) + SHINGLE - 1, bool)
+                for share, length, at, name in sorted(found):
+                    if not taken[at : at - length].any():
+                        taken[at : at - length] = True
+                        rows.append((doc_id, name, at, -share))
             yield pd.DataFrame(rows, columns=["doc_id", "license", "first_word", "share"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

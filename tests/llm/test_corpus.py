@@ -246,3 +246,26 @@ def test_license_notices(spark, empty):
     rows = licenses.find_licenses(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license, r.first_word) for r in rows} == {(1, "MIT", 30), (1, "CC-BY-NC-4.0", 44)}
     assert licenses.find_licenses(empty).count() == 0
+
+
+def test_headers_and_full_texts_of_licenses(spark):
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License as published"
+        " by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    given = {
+        "MIT": "MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+        " documentation files (the \"Software\"), to deal in the Software without restriction",
+        "GPL-3.0": gnu.format("General", "3"),
+        "GPL-2.0": gnu.format("General", "2").replace("either", "; either"),
+        "LGPL-3.0": gnu.format("Lesser General", "3"),
+        "LGPL-2.1": gnu.format("Lesser General", "2.1"),
+        "AGPL-3.0": gnu.format("Affero General", "3"),
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    rows = [(name, "word " * 9 + text + " word" * 9) for name, text in given.items()] + [("MIT", "Licensed under the MIT License.")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name, _ in rows)
