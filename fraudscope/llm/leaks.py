@@ -102,7 +102,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
     return matched.select(
         *[F.col(f"k_{i}").alias(c) for i, c in enumerate(keep)],
         F.col("m.n_words").cast("long").alias("n_words"),
-        F.coalesce(F.size(hit), F.lit(0)).cast("long").alias("n_hit"),
+        F.size(F.coalesce(hit, F.array().cast("array<int>"))).cast("long").alias("n_hit"),
         F.coalesce(F.sort_array(F.array_distinct(F.transform("m.found", lambda o: o["item"]))), F.array().cast("array<string>")).alias("items"),
     )
 

@@ -117,6 +117,17 @@ def test_leaks_equal_a_direct_search(spark, docs, empty):
     assert 2 in {r.doc_id for r in leaks.near_matches(docs, benchmark).collect()}
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_texts_without_leaks_have_no_hits_in_either_sql_mode(spark, docs, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        benchmark = spark.createDataFrame([(1, "not there")], "item_id long, text string")
+        assert {r.n_hit for r in leaks.find_leaks(docs, benchmark).collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_quality_rejects_symbol_noise_and_keeps_plain_text(spark, empty):
     rng = random.Random(1)
     plain = [" ".join("".join(rng.choices("aeioustrn", k=rng.randint(2, 9))) for _ in range(80)) for _ in range(60)]
