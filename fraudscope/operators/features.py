@@ -44,15 +44,15 @@ def behaviour_aggregates(
     ]
 
 
-def with_behaviour_ratios(profile: DataFrame) -> DataFrame:
-    """Adds the three activity ratios (count over tx_count) and fixes column order."""
+def with_behaviour_ratios(profile: DataFrame, *keep: str) -> DataFrame:
+    """Adds the three activity ratios (count over tx_count) and fixes column order, ``keep`` first."""
     return profile.withColumns(
         {
             "late_night_ratio": safe_ratio("late_night_tx_count", "tx_count"),
             "online_ratio": safe_ratio("online_tx_count", "tx_count"),
             "international_ratio": safe_ratio("international_tx_count", "tx_count"),
         }
-    ).select(*BEHAVIOUR_COLUMNS)
+    ).select(*keep, *BEHAVIOUR_COLUMNS)
 
 
 def account_behaviour(

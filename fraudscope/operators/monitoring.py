@@ -209,7 +209,7 @@ def amount_spikes(
     )
 
 
-def _psi_term(b: str, c: str):
+def psi_term(b: str, c: str):
     bf = F.greatest(F.col(b), F.lit(SHARE_FLOOR))
     cf = F.greatest(F.col(c), F.lit(SHARE_FLOOR))
     return (cf - bf) * F.log(cf / bf)
@@ -244,7 +244,7 @@ def mcc_drift(
             "current_share": safe_ratio("current_rows", F.sum("current_rows").over(everything), 0),
         }
     )
-    return shares.withColumn("psi_term", _psi_term("baseline_share", "current_share"))
+    return shares.withColumn("psi_term", psi_term("baseline_share", "current_share"))
 
 
 def score_drift(
@@ -266,7 +266,7 @@ def score_drift(
         safe_ratio(F.coalesce("n", F.lit(0)), "rows", 0).alias("c_share"),
         safe_ratio(F.coalesce("b_n", F.lit(0)), F.sum(F.coalesce("b_n", F.lit(0))).over(Window.partitionBy("month")), 0).alias("b_share"),
     )
-    psi = shares.groupBy("month", "rows").agg(F.sum(_psi_term("b_share", "c_share")).alias("psi"))
+    psi = shares.groupBy("month", "rows").agg(F.sum(psi_term("b_share", "c_share")).alias("psi"))
     return psi.select("month", "rows", "psi", (F.col("psi") > alert).alias("alert"))
 
 

@@ -8,7 +8,7 @@ cumulative step works on distinct scores, not rows.  Running counts come from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudscope.functions.columns import nan_to_null, risk_flag, risk_level, safe_ratio
@@ -23,16 +23,20 @@ def distinct_scores(score_log: DataFrame) -> DataFrame:
     return score_log.dropDuplicates(["score_id"]).withColumn("risk_score", nan_to_null("risk_score"))
 
 
-def account_outcomes(fraud_reports: DataFrame) -> DataFrame:
-    """Per account: 1 if any report confirms fraud, else 0 if any finds it legitimate, else NULL."""
-    outcome = F.lower(F.trim(F.regexp_replace("outcome", r"^\s+|\s+$", "")))
-    return fraud_reports.groupBy("account_id").agg(
+def reported_outcome() -> Column:
+    """Over a group of reports: 1 if any confirms fraud, else 0 if any finds it legitimate, else NULL."""
+    outcome = F.lower(F.regexp_replace("outcome", r"^\s+|\s+$", ""))
+    return (
         F.when(F.max((outcome == "confirmed_fraud").cast("int")) == 1, F.lit(1))
         .when(F.max((outcome == "legitimate").cast("int")) == 1, F.lit(0))
-        .alias("label")
     )
 
 
+def account_outcomes(fraud_reports: DataFrame) -> DataFrame:
+    """The reported outcome of each account as ``label``."""
+    return fraud_reports.groupBy("account_id").agg(reported_outcome().alias("label"))
+
+
 def labelled_scores(score_log: DataFrame, fraud_reports: DataFrame) -> DataFrame:
     """Every served score with a score, and its account's delayed outcome (or NULL)."""
     scores = distinct_scores(score_log).where(F.col("risk_score").isNotNull())

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudscope.config import run_dir
 from fraudscope.operators.features import account_behaviour, account_features, fraud_rate_summary
+from fraudscope.operators.outcomes import fraud_patterns, label_backfill
+from fraudscope.operators.point_in_time import point_in_time_features
 from fraudscope.operators.sampling import (
     class_weight,
     inject_fraud_patterns,
     label_exact_sample,
     stratified_split,
 )
+from fraudscope.operators.serving import served_features, training_serving_skew
+from fraudscope.operators.velocity import transaction_velocity
 from fraudscope.sources.sinks import replace_parquet
 from fraudscope.sources.tables import read_table
 
@@ -33,6 +37,40 @@ def account_features_job(spark: SparkSession, data_dir: str, output_path: str |
     return replace_parquet(build_account_features(spark, data_dir), path)
 
 
+def build_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly features and labels of every account as a lazy plan (not written)."""
+    return point_in_time_features(read_table(spark, data_dir, "txns"), read_table(spark, data_dir, "accounts"))
+
+
+def point_in_time_features_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Builds the training table free of later knowledge and writes it as Parquet, replacing ``output_path``."""
+    path = output_path or run_dir(spark, "point_in_time_features")
+    return replace_parquet(build_point_in_time_features(spark, data_dir), path)
+
+
+def transaction_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent activity of the account at every card transaction."""
+    return transaction_velocity(read_table(spark, data_dir, "txns"))
+
+
+def training_serving_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between each feature's training values and the values that clients send."""
+    served = served_features(read_table(spark, data_dir, "score_requests"))
+    return training_serving_skew(build_account_features(spark, data_dir), served)
+
+
+def label_backfill_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Writes the card feed with investigated labels; returns each row's old and new label."""
+    corrected = label_backfill(read_table(spark, data_dir, "txns"), read_table(spark, data_dir, "fraud_reports"))
+    feed = replace_parquet(corrected, output_path or run_dir(spark, "relabelled_transactions"))
+    return feed.select("transaction_id", "received_at", "old_label", "is_fraud", "label_source")
+
+
+def fraud_patterns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate and lift of every combination of the four fraud patterns."""
+    return fraud_patterns(read_table(spark, data_dir, "txns"))
+
+
 def fraud_rate_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts, positives and fraud rate of the feed and of the feature table."""
     txns = read_table(spark, data_dir, "txns")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fraudscope.config import run_dir
+from fraudscope.config import shared_dir
 from fraudscope.operators import monitoring as mon
+from fraudscope.plans.layered import data_key
 from fraudscope.plans.scores import labelled
 from fraudscope.sources.sinks import append_parquet
 from fraudscope.sources.tables import read_table
@@ -87,10 +91,12 @@ def build_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_job(spark: SparkSession, data_dir: str, alert_table: str | None = None) -> DataFrame:
-    """Runs every monitor, appends the alert rows to the alert table, returns this run's alerts."""
-    path = alert_table or run_dir(spark, "alerts")
-    own = run_dir(spark, "alerts-of-run")
-    build_alerts(spark, data_dir).write.parquet(own)
-    current = spark.read.parquet(own)
-    append_parquet(current, path)
-    return current
+    """Runs every monitor, appends the alert rows to the lasting alert table, returns this run's alerts.
+
+    Rows of the table carry the run's id and time.
+    """
+    path = alert_table or shared_dir(spark, f"alerts/{data_key(data_dir)}")
+    run_id = uuid.uuid4().hex
+    found = build_alerts(spark, data_dir)
+    append_parquet(found.select(F.lit(run_id).alias("run_id"), F.current_timestamp().alias("run_at"), "*"), path)
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).select(*found.columns)

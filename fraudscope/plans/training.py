@@ -20,9 +20,9 @@ from pyspark.sql import types as T
 
 from fraudscope.config import run_dir, shared_dir
 from fraudscope.functions.draws import hash_key
-from fraudscope.operators.models import score_probability, train_boosted
+from fraudscope.operators.models import score_probability
 from fraudscope.operators.sampling import class_weight, stratified_split
-from fraudscope.operators.scores import evaluation_record
+from fraudscope.operators.scores import collapsed_by_score, evaluation_record, ranking_metrics_of
 from fraudscope.operators.training import (
     choose_rounds,
     fit_with_validation_loss,
@@ -30,8 +30,8 @@ from fraudscope.operators.training import (
     shap_long,
     validation_curve,
 )
-from fraudscope.operators.trees import load_ensemble
-from fraudscope.plans.features import build_account_features
+from fraudscope.operators.trees import cut_to_rounds, load_ensemble
+from fraudscope.plans.features import build_account_features, build_point_in_time_features
 from fraudscope.plans.layered import data_key
 from fraudscope.schemas import DEFAULT_SEED, FLAG_THRESHOLD, MODEL_FEATURES
 from fraudscope.sources.sinks import read_csv, replace_parquet, write_csv, write_json_record
@@ -79,21 +79,48 @@ def explanation_sample(test_rows: DataFrame, seed: int = DEFAULT_SEED, size: int
     return test_rows.orderBy(key, *test_rows.columns).limit(size)
 
 
-def training_run(
+def fit_stopped(
     spark: SparkSession,
-    data_dir: str,
+    root: str,
+    train: DataFrame,
+    valid: DataFrame,
+    weight: float,
     max_rounds: int = 500,
     patience: int = 30,
-    threshold: float = FLAG_THRESHOLD,
     seed: int = DEFAULT_SEED,
     stopping: str = "average_precision",
-) -> DataFrame:
-    """Features, split, weighted boosted trees with early stopping, test metrics, attributions.
+) -> tuple[PipelineModel, list[tuple[int, float]]]:
+    """Boosted trees cut at their best round on the validation rows, and the score after each round.
 
     ``stopping`` is "average_precision" (best validation average precision
     before a ``patience``-round stall) or "validation_loss" (MLlib's faster
     single-fit rule).
     """
+
+    def as_ensemble(model: PipelineModel):
+        path = f"{root}/candidates/{uuid.uuid4().hex}"
+        model.write().save(path)
+        return load_ensemble(spark, path)
+
+    if stopping == "validation_loss":
+        model = fit_with_validation_loss(train, valid, weight, max_rounds, seed=seed)
+        return model, [(r["round"], r["validation_ap"]) for r in validation_curve(valid, as_ensemble(model)).collect()]
+    best, curve, model, fitted = choose_rounds(
+        train, valid, weight, as_ensemble, max_rounds=max_rounds, patience=patience, seed=seed
+    )
+    return (model if best == fitted else cut_to_rounds(spark, model, best, f"{root}/candidates/best")), curve
+
+
+def training_run(
+    spark: SparkSession,
+    data_dir: str,
+    max_rounds: int = 500,
+    patience: int = 30,
+    threshold: float = FLAG_THRESHOLD,
+    seed: int = DEFAULT_SEED,
+    stopping: str = "average_precision",
+) -> DataFrame:
+    """Features, split, weighted boosted trees with early stopping, test metrics, attributions."""
     started = datetime.datetime.now(datetime.timezone.utc)
     run_id = uuid.uuid4().hex
     root = f"{registry_dir(spark, data_dir)}/{run_id}"
@@ -104,21 +131,8 @@ def training_run(
     train = split.where(F.col("split") == "train").cache()
     valid = split.where(F.col("split") == "validation").cache()
 
-    def as_ensemble(model: PipelineModel):
-        path = f"{root}/candidates/{uuid.uuid4().hex}"
-        model.write().save(path)
-        return load_ensemble(spark, path)
-
-    if stopping == "validation_loss":
-        model = fit_with_validation_loss(train, valid, weight, max_rounds, seed=seed)
-        best = len(model.stages[-1].trees)
-        curve = [(r["round"], r["validation_ap"]) for r in validation_curve(valid, as_ensemble(model)).collect()]
-    else:
-        best, curve, model, fitted = choose_rounds(
-            train, valid, weight, as_ensemble, max_rounds=max_rounds, patience=patience, seed=seed
-        )
-        if best != fitted:
-            model = train_boosted(train, best, MODEL_FEATURES, weight, seed=seed)
+    model, curve = fit_stopped(spark, root, train, valid, weight, max_rounds, patience, seed, stopping)
+    best = len(model.stages[-1].trees)
     fitted = score_probability(model, features, MODEL_FEATURES).withColumnRenamed("risk_score", "score_before")
     replace_parquet(fitted, f"{root}/fitted_scores")
     model_path = f"{root}/model"
@@ -155,6 +169,52 @@ def training_run(
     return metrics
 
 
+def forecast_training_run(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    validation: datetime.date = datetime.date(2024, 9, 1),
+    max_rounds: int = 500,
+    patience: int = 30,
+    threshold: float = FLAG_THRESHOLD,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Trains on what was known at earlier months' cut-offs and measures each later month's forecast.
+
+    Rows before the ``validation`` cut-off train, rows at it decide when to stop,
+    and rows after it are only scored.  The model, the features and the metrics
+    (JSON) are saved under ``root``.
+    """
+    root = root or run_dir(spark, "forecast_training")
+    rows = replace_parquet(build_point_in_time_features(spark, data_dir), f"{root}/features")
+    at, day = F.col("cutoff"), F.lit(validation)
+    train, valid = rows.where(at < day).cache(), rows.where(at == day).cache()
+    weight = class_weight(rows.where(at <= day).withColumn("split", F.lit("train"))).first()["positive_weight"] or 1.0
+    model, _ = fit_stopped(spark, root, train, valid, weight, max_rounds, patience, seed)
+    model.write().save(f"{root}/model")
+    train.unpersist()
+    valid.unpersist()
+
+    scored = score_probability(model, rows.where(at > day), MODEL_FEATURES).select("cutoff", "label", "risk_score")
+    scored = replace_parquet(scored, f"{root}/test_scores")
+    ranking = ranking_metrics_of(collapsed_by_score(scored, group="cutoff", with_overall=False), group="cutoff")
+    flagged, fraud = F.col("risk_score") >= threshold, F.col("label") == 1
+    confusion = scored.groupBy("cutoff").agg(
+        F.count_if(~fraud & ~flagged).alias("true_negatives"), F.count_if(~fraud & flagged).alias("false_positives"),
+        F.count_if(fraud & ~flagged).alias("false_negatives"), F.count_if(fraud & flagged).alias("true_positives"),
+    )
+    metrics = ranking.join(confusion, "cutoff").select(
+        "cutoff", "rows", "positives", "roc_auc", F.col("average_precision").alias("pr_auc"),
+        F.lit(threshold).alias("threshold"), "true_negatives", "false_positives", "false_negatives", "true_positives",
+    )
+    return write_json_record(metrics, f"{root}/metrics")
+
+
+def forecast_training_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts next month's fraud per account; returns the metrics of each test month."""
+    return forecast_training_run(spark, data_dir)
+
+
 def read_run_log(spark: SparkSession) -> DataFrame | None:
     return read_if_written(spark, run_log_path(spark), RUN_LOG_SCHEMA)
 

@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fraudscope.operators.models import score_probability, train_boosted
 from fraudscope.operators.training import best_round
-from fraudscope.operators.trees import load_ensemble
+from fraudscope.operators.trees import cut_to_rounds, load_ensemble
 from fraudscope.plans import training as jobs
+from fraudscope.plans.features import build_account_features
 from fraudscope.schemas import MODEL_FEATURES
 
 
@@ -118,3 +120,11 @@ def test_validation_curve_matches_brute_force(spark, sf0001, trained):
     for j in range(staged.shape[1]):
         want = _average_precision(list(staged[:, j]), labels)
         assert (want is None and curve[j + 1] is None) or math.isclose(curve[j + 1], want, rel_tol=1e-9)
+
+
+def test_cut_model_equals_a_shorter_fit(spark, sf0001, tmp_path):
+    rows = build_account_features(spark, sf0001).cache()
+    longer, shorter = (train_boosted(rows, n, MODEL_FEATURES) for n in (6, 4))
+    cut = cut_to_rounds(spark, longer, 4, str(tmp_path / "cut"))
+    a, b = (score_probability(m, rows, MODEL_FEATURES).select("account_id", "risk_score") for m in (cut, shorter))
+    assert sorted(a.collect()) == sorted(b.collect())
