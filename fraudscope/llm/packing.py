@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from fraudscope.llm.word_ids import WordIds
 from fraudscope.sources.tables import read_table
 
 TIERS = (2048, 1024, 512)
@@ -28,7 +28,6 @@ END_ID = 1
 POOL_TOKENS = 2_000_000
 STEP_TOKENS = 1 << 17
 TOKENIZER_FILE = "word_bpe_49k.json"
-SLICE_ROWS = 64
 
 # A piece: (length, document's number in the pool, start in the document).
 Piece = tuple[int, int, int]
@@ -93,9 +92,7 @@ def pack_documents(
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        words, end = WordIds(shared.value), np.array([END_ID], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 33
         used = dict.fromkeys(range(tiers[0].bit_length()), 0)
         pool: list[tuple[object, int, int, np.ndarray]] = []  # id, all tokens, start, ids
@@ -120,13 +117,10 @@ def pack_documents(
 
         waiting = 0
         for batch in batches:
-            keys, texts = batch["doc_id"].tolist(), batch["text"].tolist()
-            for at in range(0, len(texts), SLICE_ROWS):
-                encoded = tokenizer.encode_batch(texts[at : at + SLICE_ROWS], add_special_tokens=False)
-                for key, e in zip(keys[at : at + SLICE_ROWS], encoded):
-                    ids = np.array([*e.ids, END_ID], dtype="<u4")
-                    pool.append((key, len(ids), 0, ids))
-                    waiting += len(ids)
+            for key, text in zip(batch["doc_id"].tolist(), batch["text"]):
+                ids = np.frombuffer(words.encode(text) + end, "<u4")
+                pool.append((key, len(ids), 0, ids))
+                waiting += len(ids)
                 if waiting >= pool_tokens:
                     sequences, rest = pack_pool([len(p[3]) for p in pool], tiers)
                     yield from placed(sequences)
