@@ -15,6 +15,7 @@ from fraudscope.llm.written import written
 from fraudscope.sources.tables import read_table
 
 WINDOW = 10
+FILTER_SLOTS = 1 << 20
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -75,14 +76,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
     items = written(prepared_items(benchmark), "benchmark-items")
     terms = written(search_terms(docs, items, window), "search-terms")
     length = F.least(F.size("item_words"), F.lit(window))
-    meeting = (
-        postings(docs, terms).groupBy("key", "item_id", "shift").agg(F.min("at").alias("a"), F.max("at").alias("b"))
-        .join(items, "item_id")
-        .where((F.col("a") < F.col("b")) | (F.size("item_words") == 1))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("item", "shift", "item_words", length.alias("length"))).alias("places"))
+    meeting = postings(docs, terms).groupBy("key", "item_id", "shift").agg(F.min("at").alias("a"), F.max("at").alias("b"))
+    whole = items.select("item_id", (F.size("item_words") == 1).alias("single"))
+    meeting = written(meeting.join(whole, "item_id").where("a < b or single").select("key", "item_id", "shift"), "meeting-points")
+    places = meeting.join(items, "item_id").groupBy("key").agg(
+        F.collect_list(F.struct("item", "shift", "item_words", length.alias("length"))).alias("places")
     )
-    places = written(meeting, "meeting-points")
+    # A filter of fixed size tells which texts may hold a meeting point; all others stay where they are.
+    slot = F.pmod(F.xxhash64("key"), F.lit(FILTER_SLOTS)).alias("slot")
+    suspected = F.broadcast(written(meeting.select(slot).distinct(), "suspected"))
 
     def occurrences(words: Column) -> Column:
         def at_place(p: Column) -> Column:
@@ -96,22 +98,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
 
         return F.struct(F.size(words).alias("n_words"), F.flatten(F.transform(F.col("places"), at_place)).alias("found"))
 
-    rows = docs.select(*[F.col(f"`{c}`").alias(f"k_{i}") for i, c in enumerate(keep)], "text", _document_key()).join(places, "key", "left")
-    matched = rows.select(*[f"k_{i}" for i in range(len(keep))], let(words_of(F.col("text")), occurrences).alias("m"))
+    names = [f"k_{i}" for i in range(len(keep))]
+    rows = docs.select(*[F.col(f"`{c}`").alias(k) for c, k in zip(keep, names)], "text", _document_key()).withColumn("slot", slot)
+    matched = rows.join(suspected, "slot", "left_semi").join(places, "key", "left").select(
+        *names, let(words_of(F.col("text")), occurrences).alias("m")
+    )
     hit = F.array_distinct(F.flatten(F.transform("m.found", lambda o: F.sequence(o["start"], o["start"] + o["length"] - 1))))
-    return matched.select(
-        *[F.col(f"k_{i}").alias(c) for i, c in enumerate(keep)],
+    none = F.array().cast("array<string>")
+    found = matched.select(
+        *names,
         F.col("m.n_words").cast("long").alias("n_words"),
         F.size(F.coalesce(hit, F.array().cast("array<int>"))).cast("long").alias("n_hit"),
-        F.coalesce(F.sort_array(F.array_distinct(F.transform("m.found", lambda o: o["item"]))), F.array().cast("array<string>")).alias("items"),
+        F.coalesce(F.sort_array(F.array_distinct(F.transform("m.found", lambda o: o["item"]))), none).alias("items"),
+    )
+    clean = rows.join(suspected, "slot", "left_anti").select(
+        *names, F.size(words_of(F.col("text"))).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"), none.alias("items")
     )
+    return clean.unionByName(found).select(*[F.col(k).alias(c) for c, k in zip(keep, names)], "n_words", "n_hit", "items")
 
 
 def find_leaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in all documents; the items found are given by number and checksum."""
     found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(
-        "doc_id", "n_words", F.greatest("n_hit", F.lit(0)).alias("n_hit"),
+        "doc_id", "n_words", "n_hit",
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),

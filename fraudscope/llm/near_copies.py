@@ -8,19 +8,22 @@ candidates are confirmed on their full shingle sets, and linked documents are
 joined into groups.
 
 Documents with equal sets are one node.  In a bucket, nodes are first compared
-with the most central one only; pairs are compared further only where a bucket
-still spans several groups.
+with the most central one only.  Where a bucket still spans several groups, its
+nodes are compared further if they share one of their rarest shingles, as any two
+similar sets must; nodes of one group are never compared with each other.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudscope.llm.written import written
@@ -30,6 +33,7 @@ SLOTS, ROWS = 100, 4
 SIMILAR_PERCENT = 80
 SHINGLE = 5
 CACHED = 300_000
+CLASS_STEP = 1.03  # sizes of one class differ by at most 3 %
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -134,6 +138,58 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int = SIMILAR_PERCENT) -
     return with_sets.select("a", "b", "set_a", "set_b").mapInPandas(check, "a binary, b binary")
 
 
+def rare_pairs(nodes: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Pairs ``a``, ``b`` of different ``root`` that may be similar, by their rarest shingles; no similar pair is missed.
+
+    With all sets ordered from rare to common shingles, two similar sets share one
+    within their first few: the more alike their sizes, the fewer.  The smaller
+    set is therefore filed under its shingles and size class, the larger one under
+    its shingles and each class it may be similar to.
+    """
+
+    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch[at : at + 200]
+                sets = [np.frombuffer(x, np.int64) for x in part["shingles"]]
+                sizes = [len(x) for x in sets]
+                yield pd.DataFrame({
+                    "node": np.repeat(part["node"].to_numpy(), sizes), "root": np.repeat(part["root"].to_numpy(), sizes),
+                    "shingle": np.concatenate(sets),
+                })
+
+    held = written(nodes.select("node", "root", "shingles").mapInPandas(entries, "node binary, root binary, shingle long"), "open-shingles")
+    count = held.groupBy("shingle").agg(F.count("*").alias("n"), (F.min("root") != F.max("root")).alias("open")).where("n > 1")
+    rarity = F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle", F.coalesce("open", F.lit(False)).alias("open"))
+    ordered = held.join(count, "shingle", "left").groupBy("node", "root").agg(F.sort_array(F.collect_list(rarity)).alias("set"))
+
+    share, size = percent / (100.0 + percent), F.size("set")
+    class_of = lambda n: F.floor(F.log(n) / math.log(CLASS_STEP)).cast("int")
+    smallest = lambda c: F.ceil(F.pow(F.lit(CLASS_STEP), c) - 1e-6)
+
+    def filed(classes: Column, common: Column) -> DataFrame:
+        """Entries under the first shingles, as many as leave fewer than ``common`` behind them."""
+        first = F.slice("set", 1, F.greatest(size - F.ceil(common - 1e-6).cast("int") + 1, F.lit(1)))
+        each = ordered.select("node", "root", size.alias("n"), "set", F.explode(classes).alias("class"))
+        return each.select("node", "root", "n", "class", F.explode(F.filter(first, lambda x: x["open"])["shingle"]).alias("shingle"))
+
+    small = filed(F.array(class_of(size)), 2 * share * size)
+    large = filed(F.sequence(class_of(F.ceil(size * (percent / 100.0) - 1e-6)), class_of(size)), share * (size + smallest(F.col("class"))))
+    key = ["shingle", "class"]
+    # In each file the group with most entries is met by the others only, never by itself.
+    biggest = small.groupBy(*key, "root").agg(F.count("*").alias("m")).groupBy(*key).agg(F.max_by("root", "m").alias("most"))
+    small = written(small.join(biggest, key), "small-sets")
+    large = written(large.join(biggest, key), "large-sets")
+    fits = (F.col("a.root") != F.col("b.root")) & (F.col("a.n") <= F.col("b.n")) & (100 * F.col("a.n") >= percent * F.col("b.n"))
+    parts = [
+        (small.where("root != most"), large.where("root != most")),
+        (small.where("root != most"), large.where("root = most")),
+        (small.where("root = most"), large.where("root != most")),
+    ]
+    joined = [a.alias("a").join(b.alias("b"), (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") == F.col("b.class")) & fits) for a, b in parts]
+    return reduce(DataFrame.union, [j.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")) for j in joined]).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: ``node``, ``root``.
 
@@ -192,9 +248,8 @@ def group_near_copies(docs: DataFrame, length: int = SHINGLE, percent: int = SIM
     roots = components(links)
     placed = members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
     open_buckets = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x != y").select("bucket")
-    rest = written(placed.join(open_buckets, "bucket"), "open-buckets")
-    a, b = (rest.select("bucket", F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("root").alias(f"root_{s}")) for s in "ab")
-    second = a.join(b, "bucket").where((F.col("root_a") < F.col("root_b")) & fits).select("a", "b").distinct()
+    rest = written(placed.join(open_buckets, "bucket").select("node", "root").distinct(), "open-nodes")
+    second = written(rare_pairs(rest.join(sets, "node"), percent), "second-pairs")
     roots = components(links.union(similar(second, sets, percent)))
 
     doc_id = F.from_json("key", f"doc_id {kind.simpleString()}")["doc_id"]

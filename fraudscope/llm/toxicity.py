@@ -129,13 +129,14 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE) -> dict[str, fl
     if len(totals) < 2:
         return {}
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    stems = [F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEMS]
+
+    def beginnings(word: Column) -> Column:
+        return F.array(word, *[F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in STEMS])
+
     # A stem counts once per document, however many of its words occur.
     terms = (
-        labelled.select("toxic", F.monotonically_increasing_id().alias("row"), F.explode(words).alias("word"))
-        .select("toxic", "row", F.explode(F.array("word", *stems)).alias("term"))
+        labelled.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(words, beginnings)))).alias("term"))
         .where(F.col("term").isNotNull() & (F.length("term") <= 64))
-        .distinct()
         .groupBy("term")
         .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     )
@@ -146,18 +147,16 @@ def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE) -> dict[str, fl
 
 
 def with_matches(docs: DataFrame, lexicon: dict[str, float], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and the matched weights of each text; a null text matches nothing."""
+    """The columns ``keep`` and, as ``__matches``, the matched weights of each text; a null text matches nothing."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-    def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         grammar = Grammar(shared.value)
-        for batch in batches:
-            out = batch[keep].copy()
-            out["matches"] = [grammar.matches(t) for t in batch["__text"]]
-            yield out
+        for texts in batches:
+            yield pd.Series([grammar.matches(t) for t in texts])
 
-    schema = docs.select(*keep).schema.add("matches", ArrayType(DoubleType()))
-    return docs.select(*keep, F.coalesce("text", F.lit("")).alias("__text")).mapInPandas(match, schema)
+    return docs.select(*[F.col(f"`{c}`") for c in keep], match(F.coalesce("text", F.lit(""))).alias("__matches"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -187,11 +186,11 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     folder = run_dir(spark, "toxicity-features")
     with_matches(rows, lexicon, ["toxic"]).write.parquet(folder)
     matched = spark.read.parquet(folder)
-    features = matched.select(F.col("toxic").cast("double").alias("label"), array_to_vector("matches").alias("features"))
+    features = matched.select(F.col("toxic").cast("double").alias("label"), array_to_vector("__matches").alias("features"))
     model = LogisticRegression(regParam=0.001, maxIter=50).fit(features)
     weights = [*map(float, model.coefficients), float(model.intercept)]
-    means = [F.avg(F.when(F.col("toxic") == 1, F.col("matches")[i])) for i in range(6)]
-    threats, *usual = matched.agg(F.count_if(F.col("matches")[THREATENED] > 0), *means).first()
+    means = [F.avg(F.when(F.col("toxic") == 1, F.col("__matches")[i])) for i in range(6)]
+    threats, *usual = matched.agg(F.count_if(F.col("__matches")[THREATENED] > 0), *means).first()
     if threats < MIN_SUPPORT:
         # Too few labelled threats to learn from: one marks a document as much as all matches of a usual toxic one.
         mark = sum(w * m for w, m in zip(weights, usual))
@@ -209,9 +208,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None =
     lexicon, weights = fit(docs, labels)
     margin = F.lit(weights[-1])
     for i, w in enumerate(weights[:-1]):
-        margin = margin + F.col("matches")[i] * w
-    scored = with_matches(docs, lexicon, keep).select(*keep, (1 / (1 + F.exp(-margin))).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+        margin = margin + F.col("__matches")[i] * w
+    score = 1 / (1 + F.exp(-margin))
+    scored = with_matches(docs, lexicon, keep)
+    return scored.select(*[F.col(f"`{c}`") for c in keep], score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
 def score_toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -280,3 +280,25 @@ def test_headers_and_full_texts_of_licenses(spark):
     rows = [(name, "word " * 9 + text + " word" * 9) for name, text in given.items()] + [("MIT", "Licensed under the MIT License.")]
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
     assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name, _ in rows)
+
+
+def test_no_similar_pair_is_missed_by_its_rare_shingles(spark):
+    """Made-up sets around a few centres, each set its own group or one of a large group."""
+    rng = np.random.default_rng(8)
+    sets, common = [], rng.integers(1, 1 << 60, 40)
+    for _ in range(6):
+        centre = np.concatenate([common, rng.integers(1, 1 << 60, rng.integers(20, 200))])
+        for _ in range(25):
+            kept = centre[rng.random(len(centre)) > rng.choice([0, 0.05, 0.12, 0.2])]
+            sets.append(np.unique(np.concatenate([kept, rng.integers(1, 1 << 60, rng.integers(0, 15))])))
+    names = [i.to_bytes(2, "big") for i in range(len(sets))]
+    roots = [names[i] if i % 3 else names[0] for i in range(len(sets))]
+    rows = [(n, r, s.astype(np.int64).tobytes()) for n, r, s in zip(names, roots, sets)]
+    pairs = near_copies.rare_pairs(spark.createDataFrame(rows, "node binary, root binary, shingles binary"))
+    found = {frozenset((bytes(r.a), bytes(r.b))) for r in pairs.collect()}
+    similar = {
+        frozenset((names[i], names[j]))
+        for i in range(len(sets)) for j in range(i) if roots[i] != roots[j]
+        and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))
+    }
+    assert similar and similar <= found
