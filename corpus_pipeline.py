@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the stage before it kept.  ``run`` writes
 every stage's result to the shared folder and reads it back, so a lost executor
-repeats one stage at most.
+repeats one stage at most.  Further columns of the documents pass through, whatever
+their names; an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,34 +16,45 @@ from fraudscope.llm import leaks, near_copies, packing, quality, toxicity
 from fraudscope.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The columns that the stages read, and all columns again under names that no stage adds."""
+    names = [f"__column_{i}" for i in range(len(docs.columns))]
+    read = [F.col(c) for c in ("doc_id", "text", "lang", "source") if c in docs.columns]
+    return docs.select(*read, *[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)]), names
+
+
+def named(rows: DataFrame, docs: DataFrame, names: list[str]) -> DataFrame:
+    """The columns of ``docs`` from their numbered copies."""
+    return rows.select(*[F.col(n).alias(c) for c, n in zip(docs.columns, names)])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    row = F.struct("doc_id", "lang", "source", F.xxhash64("text").alias("text"))
-    keyed = docs.withColumn("__row", row)
-    folder = run_dir(spark, "rejected")
-    quality.judge_quality(keyed, ["__row"]).where(~F.col("kept")).select("__row").distinct().write.parquet(folder)
-    return keyed.join(spark.read.parquet(folder), "__row", "left_anti").select(*docs.columns)
+    """Documents that pass the quality rules; repeated rows pass or fail alike, null and empty texts fail."""
+    rows, names = numbered(docs)
+    return named(quality.judge_quality(rows, names).where("kept"), docs, names)
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents not predicted toxic."""
-    scored = toxicity.score_toxicity(docs, read_table(spark, sf_dir, "labels"), docs.columns)
-    return scored.where(F.col("predicted") == 0).select(*docs.columns)
+    """Documents not predicted toxic; null and empty texts are judged as texts without a match."""
+    rows, names = numbered(docs)
+    scored = toxicity.score_toxicity(rows, read_table(spark, sf_dir, "labels"), names)
+    return named(scored.where("predicted = 0"), docs, names)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-copies."""
+    """One document of each group of near-copies; documents without words are copies of nothing."""
     return near_copies.keep_one_of_each_group(docs)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = leaks.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), docs.columns)
-    return found.where(F.col("n_hit") == 0).select(*docs.columns)
+    """Documents without a passage of the benchmark; those without words stay."""
+    rows, names = numbered(docs)
+    found = leaks.find_leaks(rows, read_table(spark, sf_dir, "benchmark"), names)
+    return named(found.where("n_hit = 0"), docs, names)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents in training sequences."""
+    """Pieces of the documents in training sequences; a null text is packed as an empty one."""
     return packing.packed_pieces(docs)
 
 
