@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudscope.llm.word_ids import WordIds
+from fraudscope.llm.word_ids import word_ids
 from fraudscope.sources.tables import read_table
 
 TIERS = (2048, 1024, 512)
@@ -92,7 +92,7 @@ def pack_documents(
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(shared.value), np.array([END_ID], "<u4").tobytes()
+        words, end = word_ids(shared.value), np.array([END_ID], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 33
         used = dict.fromkeys(range(tiers[0].bit_length()), 0)
         pool: list[tuple[object, int, int, np.ndarray]] = []  # id, all tokens, start, ids

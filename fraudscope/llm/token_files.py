@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudscope.config import run_dir
-from fraudscope.llm.word_ids import WordIds
+from fraudscope.llm.word_ids import word_ids
 from fraudscope.llm.written import written
 from fraudscope.sources.tables import read_table
 
@@ -112,7 +112,7 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = WordIds(shared.value), np.array([end_id], "<u4").tobytes()
+        words, end = word_ids(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             ids = [np.frombuffer(words.encode(t) + end, "<u4") for t in batch["text"]]
             wide = [bool(i.max() >> 16) for i in ids]

@@ -2,12 +2,13 @@
 
 Byte-pair encoders never merge across the step from a word to the white space
 behind it, so a text's ids are those of its pieces, each a word with the white
-space before it.  Frequent pieces are encoded once per task.
+space before it.  Frequent pieces are encoded once per worker.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -15,7 +16,8 @@ from tokenizers import Tokenizer
 # White space as the tokenizers see it; unlike Python's, without the separators \x1c to \x1f.
 SPACE = "\t-\r \x85\xa0  -     　"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-CACHED = 400_000
+CACHED = 500_000
+ENDS = ".,!?;:"
 
 
 class WordIds(dict):
@@ -32,7 +34,9 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self._encoded(piece)
+        # A punctuation mark behind a letter is a token of its own, so the word may be known without it.
+        apart = piece[-1] in ENDS and piece[-2:-1].isalpha()
+        ids = self[piece[:-1]] + self[piece[-1]] if apart else self._encoded(piece)
         if len(piece) <= 64 and len(self) < CACHED:
             self[piece] = ids
         return ids
@@ -42,3 +46,9 @@ class WordIds(dict):
         if any(s in text for s in self.special):
             return self._encoded(text)
         return b"".join(map(self.__getitem__, PIECE.findall(text)))
+
+
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """The worker's cached ids for a tokenizer, kept from task to task."""
+    return WordIds(definition)
