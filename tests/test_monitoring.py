@@ -45,7 +45,7 @@ def test_schema_drift(spark, sf001):
 def test_psi_of_known_shift(spark):
     # Made-up shares: half and half moving to a quarter and three quarters.
     df = spark.createDataFrame([(1, 0.5, 0.25), (2, 0.5, 0.75)], "mcc_code int, b double, c double")
-    total = df.select(mon._psi_term("b", "c").alias("t")).agg(F.sum("t")).first()[0]
+    total = df.select(mon.psi_term("b", "c").alias("t")).agg(F.sum("t")).first()[0]
     assert math.isclose(total, math.log(3) / 4, rel_tol=1e-9)
 
 
