@@ -117,8 +117,8 @@ def pack_documents(
 
         waiting = 0
         for batch in batches:
-            for key, text in zip(batch["doc_id"].tolist(), batch["text"]):
-                ids = np.frombuffer(words.encode(text) + end, "<u4")
+            for key, known in zip(batch["doc_id"].tolist(), words.encode_all(batch["text"])):
+                ids = np.frombuffer(known + end, "<u4")
                 pool.append((key, len(ids), 0, ids))
                 waiting += len(ids)
                 if waiting >= pool_tokens:

@@ -114,7 +114,7 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> Dat
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, end = word_ids(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            ids = [np.frombuffer(words.encode(t) + end, "<u4") for t in batch["text"]]
+            ids = [np.frombuffer(known + end, "<u4") for known in words.encode_all(batch["text"])]
             wide = [bool(i.max() >> 16) for i in ids]
             packed = [i.tobytes() if w else i.astype("<u2").tobytes() for i, w in zip(ids, wide)]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "wide": wide, "ids": packed})
