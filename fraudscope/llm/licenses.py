@@ -3,8 +3,11 @@
 A template of n shingles is sought in all windows of n shingles.  A window and a
 template that agree in one band of their signatures are a candidate; it counts
 when the window contains enough of the template's shingles.  A window that holds
-a whole template agrees in every band.  With 12 bands of two values, a window
-that shares 80 % of all shingles is missed less than once in 200,000 times.
+a whole template agrees in every band.  One that holds 80 % of it is two thirds
+alike, and 24 bands of two values miss it about once in a million times.
+Only templates that share a shingle with a text are sought in it.  A template
+shorter than a shingle has no signature; its words are compared where its last
+one stands.
 """
 
 from __future__ import annotations
@@ -28,6 +31,24 @@ CC_NOTICES = (
     "licensed under Creative Commons {} 4.0 International",
 )
 
+NAMED_NOTICES = (
+    "Released under the {} License", "Licensed under the {} License", "Distributed under the {} License",
+    "available under the {} License", "under the terms of the {} License",
+    "Released under {} License", "Licensed under {} License", "Distributed under {} License",
+)
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+    " conditions are met: {} Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+    " following disclaimer. {} Redistributions in binary form must reproduce the above copyright notice, this list of conditions and"
+    " the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_THIRD_CONDITION = (
+    " {} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products"
+    " derived from this software without specific prior written permission."
+)
+
+LIST_MARKS = (("1.", "2.", "3."), ("a)", "b)", "c)"), ("*", "*", "*"))
+
 
 def filled(notices: tuple[str, ...], *values: str) -> tuple[str, ...]:
     return tuple(n.format(*values) for n in notices)
@@ -45,9 +66,18 @@ TEMPLATES = {
         "Released under the Apache License 2.0",
         "Apache License Version 2.0, January 2004",
     ),
+    "BSD-2-Clause": (
+        *(BSD_CONDITIONS.format(*marks) for marks in LIST_MARKS),
+        *filled(NAMED_NOTICES, "BSD 2-Clause"), *filled(NAMED_NOTICES, "Simplified BSD"),
+    ),
     "BSD-3-Clause": (
+        *((BSD_CONDITIONS + BSD_THIRD_CONDITION).format(*marks) for marks in LIST_MARKS),
+        *filled(NAMED_NOTICES, "BSD 3-Clause"), *filled(NAMED_NOTICES, "New BSD"),
+    ),
+    # Notices that do not say which of the two is meant.
+    "BSD-2-Clause OR BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Licensed under the BSD 3-Clause License",
+        *filled(NAMED_NOTICES, "BSD"),
     ),
     "CC-BY-4.0": (*filled(CC_NOTICES, "Attribution"), "Licensed under CC BY 4.0"),
     "CC-BY-NC-4.0": (*filled(CC_NOTICES, "Attribution-NonCommercial"), "Licensed under CC BY-NC 4.0"),
@@ -61,17 +91,16 @@ TEMPLATES = {
     "GPL-3.0": (*filled(GNU_NOTICES, "General", "3"), "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
-        "Licensed under the ISC License",
+        *filled(NAMED_NOTICES, "ISC"),
     ),
     "LGPL-2.1": (*filled(GNU_NOTICES, "Lesser General", "2.1"), "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     "LGPL-3.0": (*filled(GNU_NOTICES, "Lesser General", "3"), "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     "MIT": (
-        "Released under the MIT License",
-        "Licensed under the MIT License",
-        "Distributed under the MIT License",
-        "available under the MIT License",
-        "under the terms of the MIT License",
+        *filled(NAMED_NOTICES, "MIT"),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+        " (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,"
+        " merge, publish, distribute, sublicense, and/or sell copies of the Software",
     ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
@@ -80,24 +109,35 @@ TEMPLATES = {
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
+# The machine-readable line of source files.
+TEMPLATES = {name: (*texts, *([] if " " in name else [f"SPDX-License-Identifier: {name}"])) for name, texts in TEMPLATES.items()}
 SHINGLE = 5
-BANDS, ROWS = 12, 2
+BANDS, ROWS = 24, 2
 SIMILAR = 0.8
 WORD = re.compile(r"\w+")
 
 
-def shingles_of(text: str, hashes: WordHashes) -> np.ndarray:
-    """Hashes of the five-word shingles in order of place; none in shorter texts."""
+def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
     words = WORD.findall(text.lower())
+    return np.fromiter((hashes[w] for w in words), np.uint64, len(words))
+
+
+def shingles_of(words: np.ndarray) -> np.ndarray:
+    """Hashes of the five-word shingles in order of place; none in shorter texts."""
     if len(words) < SHINGLE:
         return np.empty(0, np.uint64)
-    h = np.fromiter((hashes[w] for w in words), np.uint64, len(words))
-    out = np.zeros(len(h) - SHINGLE + 1, np.uint64)
+    out = np.zeros(len(words) - SHINGLE + 1, np.uint64)
     for i in range(SHINGLE):
-        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + h[i : len(h) - SHINGLE + 1 + i])
+        out = mixed(out * np.uint64(0x9E3779B97F4A7C15) + words[i : len(words) - SHINGLE + 1 + i])
     return out
 
 
+def places_of(words: np.ndarray, phrase: np.ndarray) -> list[int]:
+    """Where a short phrase starts."""
+    starts = np.flatnonzero(words == phrase[-1]) - len(phrase) + 1
+    return [at for at in starts.tolist() if at >= 0 and (words[at : at + len(phrase)] == phrase).all()]
+
+
 def window_minima(values: np.ndarray, size: int) -> np.ndarray:
     """Smallest value of each window, by doubling the span covered."""
     span = 1
@@ -124,8 +164,8 @@ def band_keys(shingles: np.ndarray, sizes: list[int]) -> dict[int, list[np.ndarr
 def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, similar: float = SIMILAR) -> DataFrame:
     """One row per notice: ``doc_id``, ``license``, first word, and share of the template found.
 
-    Of overlapping windows, also of other licences, the fullest counts, then the
-    longest, then the first. Null and
+    Of overlapping windows, also of other licences, the one with most of its
+    template's shingles counts, then the fullest, then the first. Null and
     short texts have no notices. Repeated rows are searched each; an empty table
     gives an empty result; other columns are ignored.
     """
@@ -133,19 +173,28 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPL
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
-        known = [(name, shingles_of(text, hashes)) for name, texts in templates.items() for text in texts]
-        anywhere = np.unique(np.concatenate([s for _, s in known]))
-        sizes = sorted({len(s) for _, s in known})
+        texts = [(name, word_hashes(text, hashes)) for name, texts in templates.items() for text in texts]
+        known = [(name, shingles_of(words)) for name, words in texts if len(words) >= SHINGLE]
+        short = [(name, words) for name, words in texts if len(words) < SHINGLE]
+        last_words = np.unique(np.array([words[-1] for _, words in short], np.uint64))
+        holders: dict[int, set[int]] = {}
+        for number, (_, template) in enumerate(known):
+            for shingle in template.tolist():
+                holders.setdefault(shingle, set()).add(number)
+        anywhere = np.array(sorted(holders), np.uint64)
         wanted = [(name, s, [k[0] for k in band_keys(s, [len(s)])[len(s)]]) for name, s in known]
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                shingles = shingles_of(text, hashes)
-                if not np.isin(shingles, anywhere).any():
-                    continue
-                keys = band_keys(shingles, sizes)
-                found: list[tuple[float, int, int, str]] = []  # minus share, minus words, place, name
-                for name, template, bands in wanted:
+                words = word_hashes(text, hashes)
+                found: list[tuple[float, float, int, int, str]] = []  # minus shingles, minus share, place, words, name
+                if np.isin(words, last_words).any():
+                    found += [(-1.0, -1.0, at, len(phrase), name) for name, phrase in short for at in places_of(words, phrase)]
+                shingles = shingles_of(words)
+                shared = shingles[np.isin(shingles, anywhere)].tolist()
+                near = [wanted[i] for i in set().union(*map(holders.__getitem__, set(shared)))]
+                keys = band_keys(shingles, sorted({len(template) for _, template, _ in near})) if near else {}
+                for name, template, bands in near:
                     n = len(template)
                     if n not in keys:
                         continue
@@ -155,11 +204,11 @@ def find_licenses(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPL
                     for at in np.flatnonzero(hit).tolist():
                         share = len(np.intersect1d(shingles[at : at + n], template)) / len(np.unique(template))
                         if share >= similar:
-                            found.append((-share, -(n + SHINGLE - 1), at, name))
-                taken = np.zeros(len(shingles) + SHINGLE - 1, bool)
-                for share, length, at, name in sorted(found):
-                    if not taken[at : at - length].any():
-                        taken[at : at - length] = True
+                            found.append((-share * n, -share, at, n + SHINGLE - 1, name))
+                taken = np.zeros(len(words), bool)
+                for _, share, at, length, name in sorted(found):
+                    if not taken[at : at + length].any():
+                        taken[at : at + length] = True
                         rows.append((doc_id, name, at, -share))
             yield pd.DataFrame(rows, columns=["doc_id", "license", "first_word", "share"])
 

@@ -35,13 +35,23 @@ def grown(topology: Topology, weight: float = 1.0) -> Topology:
     return [*topology, [[(last + 1, weight)]]]
 
 
-def _winner(key: list[Column], path: list[Column], weights: Column, children: int) -> Column:
-    draws = []
-    for child in range(children):
-        weight = F.get(weights, F.lit(child))
-        draw = -F.log(uniform(*key, *path, F.lit(child))) / weight
-        draws.append(F.struct(F.when(weight > 0, draw).otherwise(float("inf")).alias("draw"), F.lit(child).alias("child")))
-    return F.array_min(F.array(*draws))["child"]
+def planned(shards: int, founded: int = SHARDS) -> Topology:
+    """The tree for a shard count: an even one up to ``founded`` shards, then grown shard by shard.
+
+    From ``founded`` shards on, each further one takes keys only into itself.
+    """
+    topology = even_topology(min(shards, founded))
+    for _ in range(shards - founded):
+        topology = grown(topology)
+    return topology
+
+
+def _winner(key: list[Column], path: list[Column], weights: Column) -> Column:
+    def drawn(weight: Column, child: Column) -> Column:
+        draw = -F.log(uniform(*key, *path, child)) / weight
+        return F.struct(F.when(weight > 0, draw).otherwise(float("inf")).alias("draw"), child.alias("child"))
+
+    return F.array_min(F.transform(weights, drawn))["child"]
 
 
 def _literal(values) -> Column:
@@ -58,12 +68,10 @@ def with_shard(df: DataFrame, key: list[str], topology: Topology, name: str = "s
     rack_weight = [[float(sum(w for _, w in rack)) for rack in region] for region in topology]
     columns = [F.col(k) for k in key]
     region, rack = "__region", "__rack"
-    out = df.withColumn(region, _winner(columns, [], _literal([sum(r) for r in rack_weight]), len(topology)))
-    out = out.withColumn(
-        rack, _winner(columns, [F.col(region)], _literal(rack_weight)[F.col(region)], max(len(r) for r in topology))
-    )
+    out = df.withColumn(region, _winner(columns, [], _literal([sum(r) for r in rack_weight])))
+    out = out.withColumn(rack, _winner(columns, [F.col(region)], _literal(rack_weight)[F.col(region)]))
     leaf_weights = _literal([[[float(w) for _, w in rk] for rk in rg] for rg in topology])[F.col(region)][F.col(rack)]
-    leaf = _winner(columns, [F.col(region), F.col(rack)], leaf_weights, max(len(k) for r in topology for k in r))
+    leaf = _winner(columns, [F.col(region), F.col(rack)], leaf_weights)
     shards = _literal([[[s for s, _ in rk] for rk in rg] for rg in topology])
     return out.withColumn(name, shards[F.col(region)][F.col(rack)][leaf]).drop(region, rack)
 
@@ -96,7 +104,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     their own. An empty table gives an empty result.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    now = even_topology(shards)
+    now = planned(shards)
     rows = docs.select(
         "doc_id",
         (F.octet_length(text) + RECORD_OVERHEAD).cast("long").alias("size"),

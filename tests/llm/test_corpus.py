@@ -81,6 +81,19 @@ def test_a_new_shard_takes_rows_only_into_itself(spark, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_shards_join_one_by_one(spark):
+    keys, before = spark.range(3000).withColumnRenamed("id", "doc_id"), None
+    for shards in range(38, 61):
+        now = sharding.with_shard(keys, ["doc_id"], sharding.planned(shards))
+        now = sharding.with_shard(now, ["doc_id"], sharding.grown(sharding.planned(shards)), "next")
+        rows = {r.doc_id: (r.shard, r.next) for r in now.collect()}
+        if shards > 40:
+            assert all(rows[i][0] == before[i][1] in (before[i][0], shards - 1) for i in rows)
+        before = rows
+    wide = sharding.with_shard(keys, ["doc_id"], sharding.planned(60), "next").where("next = 59")
+    assert wide.count() == sum(r[0] == 59 for r in rows.values())
+
+
 def test_near_copies_equal_all_pairs(docs, empty):
     sets = {i: set(zip(w, w[1:])) if len(w := t.lower().split()) > 1 else {*w} for i, t in texts(docs).items()}
     root = {i: i for i in sets}
@@ -302,3 +315,40 @@ def test_no_similar_pair_is_missed_by_its_rare_shingles(spark):
         and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))
     }
     assert similar and similar <= found
+
+
+def test_variants_of_licenses_are_told_apart(spark):
+    two, three = licenses.BSD_CONDITIONS, licenses.BSD_CONDITIONS + licenses.BSD_THIRD_CONDITION
+    mit = licenses.TEMPLATES["MIT"][-2]
+    given = [
+        ("BSD-2-Clause", two.format("1.", "2.")), ("BSD-2-Clause", two.format("*", "*")),
+        ("BSD-3-Clause", three.format("1.", "2.", "3.")), ("BSD-3-Clause", three.format("a", "b", "c").replace("copyright holder", "Example Club")),
+        ("BSD-2-Clause OR BSD-3-Clause", "It is released under the BSD License."),
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("MIT", "Released under MIT license"), ("MIT", mit.replace("restriction", "limits")),
+        ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"), ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"),
+        ("CC-BY-SA-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"),
+    ]
+    rows = [(i, f"{'word ' * 7}{text} {'other ' * 90}") for i, (_, text) in enumerate(given)] + [(99, "mit license")]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(given)]
+
+
+def test_license_windows_equal_a_search_of_all(spark):
+    """Made-up texts around damaged templates; every window is compared with every template."""
+    rng = random.Random(9)
+    templates = {name: licenses.TEMPLATES[name][:2] for name in ("GPL-3.0", "Apache-2.0", "CC0-1.0", "BSD-3-Clause", "MPL-2.0")}
+    known = [(name, licenses.WORD.findall(t.lower())) for name, texts in templates.items() for t in texts]
+    rows, expected = [], set()
+    for i in range(150):
+        words = rng.choices("a b c d".split(), k=rng.randint(0, 30)) + [w for w in rng.choice(known)[1] if rng.random() > 0.03]
+        rows.append((i, " ".join(words + ["end"] * rng.randint(0, 9))))
+    shingles = lambda w: {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+    for i, text in rows:
+        words = text.split()
+        if any(
+            len(shingles(words[k : k + len(t)]) & shingles(t)) >= 0.8 * len(shingles(t))
+            for _, t in known for k in range(len(words) - len(t) + 1)
+        ):
+            expected.add(i)
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), templates).collect()
+    assert {r.doc_id for r in found} == expected and 20 < len(expected) < 150
