@@ -25,12 +25,12 @@ MARKUP = re.compile(
 NAME = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 RAW = frozenset("script style textarea noscript template iframe svg".split())
 DROPPED = frozenset("head nav footer aside form button select dialog".split())
-CONTAINERS = frozenset("html body main article section div td table ul ol li header figure details blockquote".split()) | DROPPED
-BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 pre tr th dl dt dd hr address figcaption summary caption tbody thead".split())
+CONTAINERS = frozenset("html body main article section div td table ul ol li header figure details blockquote dl".split()) | DROPPED
+BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 pre tr th dt dd hr address figcaption summary caption tbody thead".split())
 # Words in a class, id or role that mark a part as no article text.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|comments?|disqus|repl(?:y|ies)"
-    r"|side-?bar|menu|nav\w*|breadcrumbs?|footer|site-header|masthead|related|share|sharing|social|newsletter|subscribe|signup|login)(?:$|[\s_-])",
+    r"|side-?bar|menu|nav\w*|breadcrumbs?|footer|site-header|masthead|related|shar(?:e|ing)(?=$|\s|[_-](?:bar|box|buttons?|icons?|links?|tools?|widget|wrap\w*))|social|newsletter|subscribe|signup|login)(?:$|[\s_-])",
     re.I,
 )
 # Says what a container has or lacks, not what it is.
@@ -106,6 +106,11 @@ def lift_marks(parents: list[int], tags: list[str], marks: list[int], lines: lis
             marks[i] = 0
 
 
+def is_boilerplate(names: dict[str, str]) -> bool:
+    """Whether a class, id or role names something other than article text."""
+    return any(BOILERPLATE.search(TRAIT.sub("", v)) for v in names.values())
+
+
 def article_blocks(page: str) -> list[Block]:
     """Text blocks outside boilerplate, in page order."""
     text: list[str] = []
@@ -117,12 +122,13 @@ def article_blocks(page: str) -> list[Block]:
     paths: list[tuple[str, ...]] = []  # generalised names
     marks: list[int] = []
     stack: list[int] = []
+    named = -1  # a paragraph or the like whose name marks it, held as a container of its own
 
     def close_block() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            lines.append((stack[-1] if stack else -1, line))
+            lines.append((named if named >= 0 else stack[-1] if stack else -1, line))
             prose.append(block in PROSE or len(line) >= SENTENCE)
 
     at = 0
@@ -145,8 +151,16 @@ def article_blocks(page: str) -> list[Block]:
         if tag not in BLOCKS:
             continue
         close_block()
+        named = -1
         block = "" if closing else tag
+        names = {} if closing else {k.lower(): a or b or c for k, a, b, c in NAME.findall(rest or "")}
         if tag not in CONTAINERS:
+            if is_boilerplate(names):
+                parents.append(stack[-1] if stack else -1)
+                paths.append(paths[stack[-1]] if stack else ())
+                tags.append(tag)
+                marks.append(NAMED)
+                named = len(tags) - 1
             continue
         if closing:
             for i in range(len(stack) - 1, -1, -1):
@@ -154,14 +168,13 @@ def article_blocks(page: str) -> list[Block]:
                     del stack[i:]
                     break
             continue
-        names = {k.lower(): a or b or c for k, a, b, c in NAME.findall(rest or "")}
         mark = 0
         if tag in DROPPED:
             mark = FORM if tag == "form" else TAGGED
         elif tag == "header" and not any(tags[i] in ("article", "main") for i in stack):
             mark = TAGGED
         if mark in (0, FORM) and tag not in ("html", "body", "article", "main"):
-            if any(BOILERPLATE.search(TRAIT.sub("", v)) for v in names.values()):
+            if is_boilerplate(names):
                 mark = NAMED
         label = ".".join([tag, *sorted(re.sub(r"\d+", "0", names.get("class", "")).split())])
         parents.append(stack[-1] if stack else -1)

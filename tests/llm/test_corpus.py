@@ -245,6 +245,16 @@ def test_page_text_inside_marked_wrappers():
     assert read("<nav>menu</nav><footer>f</footer>") == ""
 
 
+def test_names_of_paragraphs_and_lists():
+    # Made-up pages.
+    said = "A sentence of the article that is long enough to be told from a label or from a title."
+    read = lambda page: html_text.text_at(html_text.article_blocks(f"<html><body>{page}</body></html>"), "")
+    noise = "<p class='ad'>buy</p><p class=notice>We <b>use</b> cookies</p><dl class='related'><dt>more<dd>text</dl>"
+    assert read(f"<article><h1>Title</h1>{noise}<p class=lead>{said}</p>{noise}<p>{said}</article>") == f"Title\n{said}\n{said}"
+    prices = f"<section class='share-prices'><p>{said}</section><div class='share-buttons'>Post</div><dl><dt>Term<dd>Meaning</dl>"
+    assert read(f"<article><p>{said * 3}</p>{prices}</article>") == f"{said * 3}\n{said}\nTerm\nMeaning"
+
+
 def test_page_text_without_article_elements(spark):
     # Made-up pages.
     said = "A sentence of the article that is long enough to be told from a label or from a title."
