@@ -128,3 +128,35 @@ def test_cut_model_equals_a_shorter_fit(spark, sf0001, tmp_path):
     cut = cut_to_rounds(spark, longer, 4, str(tmp_path / "cut"))
     a, b = (score_probability(m, rows, MODEL_FEATURES).select("account_id", "risk_score") for m in (cut, shorter))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_no_stall_costs_one_more_fit(spark, sf0001, tmp_path, monkeypatch):
+    from fraudscope.operators import training
+
+    rows = build_account_features(spark, sf0001).cache()
+    fits = []
+
+    def fit(train, rounds, *args, **params):
+        fits.append(rounds)
+        return train_boosted(train, rounds, *args, **params)
+
+    def as_ensemble(model):
+        model.write().save(str(tmp_path / str(len(fits))))
+        return load_ensemble(spark, str(tmp_path / str(len(fits))))
+
+    monkeypatch.setattr(training, "train_boosted", fit)
+    _, curve, model, fitted = training.choose_rounds(rows, rows, 2.0, as_ensemble, max_rounds=9, first_fit=2)
+    assert fits == [2, 9] and fitted == 9
+    whole = training.validation_curve(rows, load_ensemble(spark, str(tmp_path / "2"))).collect()
+    assert [r for r, _ in curve] == list(range(1, 10))
+    assert np.allclose([ap for _, ap in curve], [r["validation_ap"] for r in sorted(whole)])
+
+
+def test_training_rows_use_every_core(spark):
+    from fraudscope.operators.training import ROWS_PER_TASK, spread_over_cores
+
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, cores * ROWS_PER_TASK, 1, 1)
+    sizes = [r["count"] for r in spread_over_cores(rows).groupBy(F.spark_partition_id().alias("part")).count().collect()]
+    assert len(sizes) == cores and sum(sizes) == cores * ROWS_PER_TASK and max(sizes) < 1.1 * min(sizes)
+    assert spread_over_cores(rows.limit(10)).rdd.getNumPartitions() == 1
