@@ -160,3 +160,19 @@ def test_training_rows_use_every_core(spark):
     sizes = [r["count"] for r in spread_over_cores(rows).groupBy(F.spark_partition_id().alias("part")).count().collect()]
     assert len(sizes) == cores and sum(sizes) == cores * ROWS_PER_TASK and max(sizes) < 1.1 * min(sizes)
     assert spread_over_cores(rows.limit(10)).rdd.getNumPartitions() == 1
+
+
+def test_long_fits_release_what_finished_jobs_left(spark):
+    import time
+
+    from fraudscope.operators.models import released_regularly
+
+    beans = spark.sparkContext._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+
+    def collections():
+        return sum(b.getCollectionCount() for b in beans)
+
+    before = collections()
+    with released_regularly(spark, seconds=0.1):
+        time.sleep(2)
+    assert collections() > before
