@@ -164,6 +164,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
+def with_labels(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Texts of the documents in ``known``, which are few whatever the input: sent to all tasks, they leave the texts in place."""
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(F.broadcast(known), "doc_id").select("text", "toxic")
+
+
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[dict[str, float], list[float]]:
     """Lexicon and logistic coefficients, intercept last, from labelled documents that are not held out.
 
@@ -176,7 +182,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     share = training_rows / max(1, known.count())
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     folder = run_dir(spark, "toxicity-training")
-    docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id").select("text", "toxic").write.parquet(folder)
+    with_labels(docs, known).write.parquet(folder)
     rows = spark.read.parquet(folder)
     lexicon = learn_lexicon(rows)
     if not lexicon:

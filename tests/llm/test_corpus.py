@@ -153,6 +153,19 @@ def test_quality_rejects_symbol_noise_and_keeps_plain_text(spark, empty):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_toxicity_training_leaves_texts_in_place(spark):
+    docs = spark.range(20).selectExpr("id AS doc_id", "'some words' AS text")
+    known = spark.range(5).selectExpr("id AS doc_id", "0 AS toxic")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = toxicity.with_labels(docs, known)
+        assert rows.count() == 5
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_toxicity_on_held_out_rows(spark, empty):
     rng = random.Random(2)
     # Made-up texts: the insults stand for any words that the labels mark.
