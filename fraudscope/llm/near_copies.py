@@ -34,6 +34,7 @@ SIMILAR_PERCENT = 80
 SHINGLE = 5
 CACHED = 300_000
 CLASS_STEP = 1.03  # sizes of one class differ by at most 3 %
+BITS_PER_KEY, MOST_BITS = 64, 1 << 27  # of the filter that leaves other texts in place, 16 MB at most
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -98,6 +99,25 @@ def _key():
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text")).alias("key")
 
 
+def with_suspicion(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with ``__suspected``: true wherever ``__key`` is among the column ``key`` of ``keys``, and seldom elsewhere.
+
+    A bitmap of the keys' hashes goes to all tasks, so that only suspected rows, not
+    all texts, need to be moved to join them with the keys.
+    """
+    bits = min(MOST_BITS, 1 << max(15, (BITS_PER_KEY * keys.count()).bit_length()))
+
+    def place(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(bits))
+
+    part, bit = (lambda at: F.shiftright(at, 15)), (lambda at: at.bitwiseAND(F.lit(32767)))
+    bitmaps = keys.groupBy(part(place("key")).alias("__part")).agg(F.bitmap_construct_agg(bit(place("key"))).alias("__bitmap"))
+    at = bit(place("__key"))
+    byte = F.conv(F.hex(F.substring("__bitmap", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("__part", part(place("__key"))).join(F.broadcast(bitmaps), "__part", "left")
+    return marked.withColumn("__suspected", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("__part", "__bitmap")
+
+
 def sketches(docs: DataFrame, length: int, slots: int = SLOTS, rows: int = ROWS) -> DataFrame:
     """Set size, identity of the set and band hashes of each document."""
 
@@ -163,18 +183,28 @@ def rare_pairs(nodes: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     rarity = F.struct(F.coalesce("n", F.lit(1)).alias("n"), "shingle", F.coalesce("open", F.lit(False)).alias("open"))
     ordered = held.join(count, "shingle", "left").groupBy("node", "root").agg(F.sort_array(F.collect_list(rarity)).alias("set"))
 
-    share, size = percent / (100.0 + percent), F.size("set")
+    share, size = percent / (100.0 + percent), F.col("n")
     class_of = lambda n: F.floor(F.log(n) / math.log(CLASS_STEP)).cast("int")
     smallest = lambda c: F.ceil(F.pow(F.lit(CLASS_STEP), c) - 1e-6)
+    least_class = class_of(F.ceil(size * (percent / 100.0) - 1e-6))
+
+    def first(common: Column) -> Column:
+        """The first shingles, as many as leave fewer than ``common`` behind them."""
+        return F.slice("set", 1, F.greatest(size - F.ceil(common - 1e-6).cast("int") + 1, F.lit(1)))
+
+    # No set is filed under more shingles than for its smallest partners; the others are null or left out.
+    ordered = ordered.withColumn("n", F.size("set")).select(
+        "node", "root", "n", F.transform(first(share * (size + smallest(least_class))), lambda x: F.when(x["open"], x["shingle"])).alias("set")
+    )
+    ordered = written(ordered, "rare-shingles")
 
     def filed(classes: Column, common: Column) -> DataFrame:
         """Entries under the first shingles, as many as leave fewer than ``common`` behind them."""
-        first = F.slice("set", 1, F.greatest(size - F.ceil(common - 1e-6).cast("int") + 1, F.lit(1)))
-        each = ordered.select("node", "root", size.alias("n"), "set", F.explode(classes).alias("class"))
-        return each.select("node", "root", "n", "class", F.explode(F.filter(first, lambda x: x["open"])["shingle"]).alias("shingle"))
+        each = ordered.select("node", "root", "n", "set", F.explode(classes).alias("class"))
+        return each.select("node", "root", "n", "class", F.explode(F.filter(first(common), lambda x: x.isNotNull())).alias("shingle"))
 
     small = filed(F.array(class_of(size)), 2 * share * size)
-    large = filed(F.sequence(class_of(F.ceil(size * (percent / 100.0) - 1e-6)), class_of(size)), share * (size + smallest(F.col("class"))))
+    large = filed(F.sequence(least_class, class_of(size)), share * (size + smallest(F.col("class"))))
     key = ["shingle", "class"]
     # In each file the group with most entries is met by the others only, never by itself.
     biggest = small.groupBy(*key, "root").agg(F.count("*").alias("m")).groupBy(*key).agg(F.max_by("root", "m").alias("most"))
@@ -241,9 +271,10 @@ def group_near_copies(docs: DataFrame, length: int = SHINGLE, percent: int = SIM
         for batch in batches:
             yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_set(t, hashes, length).tobytes() for t in batch["text"]]})
 
-    wanted = nodes.select("node", "key").join(central, "node", "left_semi")
-    texts = docs.select(F.to_json(_key()).alias("key"), F.coalesce("text", F.lit("")).alias("text")).join(wanted, "key")
-    sets = written(texts.select("node", "text").mapInPandas(sets_of, "node binary, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+    wanted = written(nodes.select("node", "key").join(central, "node", "left_semi"), "compared")
+    texts = docs.select(F.to_json(_key()).alias("__key"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = with_suspicion(texts, wanted).where("__suspected").join(wanted.withColumnRenamed("key", "__key"), "__key").dropDuplicates(["__key"])
+    sets = written(texts.select("node", "text").mapInPandas(sets_of, "node binary, shingles binary"), "shingle-sets")
     links = written(similar(first, sets, percent), "first-links")
     roots = components(links)
     placed = members.join(roots, "node", "left").select("bucket", "node", "n", F.coalesce("root", "node").alias("root"))
@@ -266,11 +297,13 @@ def keep_one_of_each_group(docs: DataFrame, length: int = SHINGLE, percent: int
     rows = group_near_copies(docs, length, percent).where("n_shingles > 0")
     decided = rows.groupBy("key").agg(F.min("first_key").alias("first_key"), F.count("*").alias("n"))
     decided = written(decided.where("key != first_key or n > 1"), "copies")
-    keyed = docs.withColumn("__key", F.to_json(_key()))
+    keyed = with_suspicion(docs.withColumn("__key", F.to_json(_key())), decided)
+    clean, keyed = keyed.where("not __suspected"), keyed.where("__suspected")
     dropped = decided.select(F.col("key").alias("__key"))
     repeated = decided.where("key = first_key").select(F.col("key").alias("__key"))
     single = keyed.join(repeated, "__key", "left_semi").dropDuplicates(["__key"])
-    return keyed.join(dropped, "__key", "left_anti").unionByName(single).select(*docs.columns)
+    others = keyed.join(dropped, "__key", "left_anti")
+    return clean.select(*docs.columns).union(others.select(*docs.columns)).union(single.select(*docs.columns))
 
 
 def group_near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

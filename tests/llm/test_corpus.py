@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fraudscope.llm import html_text, leaks, licenses, near_copies, packing, quality, sharding, token_counts, toxicity, warc
@@ -340,6 +341,16 @@ def test_no_similar_pair_is_missed_by_its_rare_shingles(spark):
     assert similar and similar <= found
 
 
+def test_only_texts_that_may_be_copies_are_moved(spark):
+    rows = spark.range(50_000).select(F.col("id").cast("string").alias("__key")).union(spark.sql("SELECT CAST(NULL AS STRING)"))
+    keys = spark.range(0, 50_000, 50).select(F.col("id").cast("string").alias("key"))
+    marked = near_copies.with_suspicion(rows, keys)
+    assert marked.columns == ["__key", "__suspected"] and marked.count() == 50_001
+    suspected = {r["__key"] for r in marked.where("__suspected").collect()}
+    assert suspected >= {str(i) for i in range(0, 50_000, 50)} and len(suspected) < 3_000
+    assert near_copies.with_suspicion(rows, keys.limit(0)).where("not __suspected").count() == 50_001
+
+
 def test_variants_of_licenses_are_told_apart(spark):
     two, three = licenses.BSD_CONDITIONS, licenses.BSD_CONDITIONS + licenses.BSD_THIRD_CONDITION
     mit = licenses.TEMPLATES["MIT"][-2]
